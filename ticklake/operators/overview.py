@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.flags import live
 from ticklake.functions.times import from_utc
 from ticklake.operators.ordering import with_global_position
 from ticklake.tables import PART, TableSpec
 
-LIVE = ~F.col("deleted")
-
-
 def coverage(rows: DataFrame, by: list[str], db_tz: str, count_name: str = "count") -> DataFrame:
     """Per group of ``by``: rows, first and last time, the times shown in ``db_tz``."""
     agg = rows.groupBy(*by).agg(
@@ -37,7 +35,7 @@ def overview(store: DataFrame, spec: TableSpec, db_tz: str) -> DataFrame:
 
     Codes compare as strings by character code, so interval ``1h`` sorts before ``1m`` and ``d``.
     """
-    summary = coverage(store.where(LIVE), list(spec.series), db_tz)
+    summary = coverage(store.where(live()), list(spec.series), db_tz)
     return with_global_position(summary, list(spec.series))
 
 
@@ -48,7 +46,7 @@ def approx_overview(store: DataFrame, spec: TableSpec, db_tz: str) -> DataFrame:
     live time anyway for exact first and last times, and a sampled count would miss the error
     bound on small series.
     """
-    summary = coverage(store.where(LIVE), list(spec.series), db_tz, count_name="approx_count")
+    summary = coverage(store.where(live()), list(spec.series), db_tz, count_name="approx_count")
     return summary.withColumn("approx_count", F.col("approx_count").cast("double"))
 
 
@@ -57,7 +55,7 @@ def exchange_overview(store: DataFrame, spec: TableSpec, db_tz: str) -> DataFram
 
     Series are counted from a per-series pre-aggregate, so no distinct set is built per exchange.
     """
-    per_series = store.where(LIVE).groupBy(*spec.series).agg(
+    per_series = store.where(live()).groupBy(*spec.series).agg(
         F.count(F.lit(1)).alias("_n"), F.min("datetime").alias("_first"), F.max("datetime").alias("_last")
     )
     agg = per_series.groupBy("exchange").agg(
@@ -78,7 +76,7 @@ def exchange_overview(store: DataFrame, spec: TableSpec, db_tz: str) -> DataFram
 def series_status(store: DataFrame, spec: TableSpec) -> DataFrame:
     """Per stored series: live and deleted rows, and whether it is live, partly deleted or deleted."""
     agg = store.groupBy(*spec.series).agg(
-        F.count_if(LIVE).alias("live_count"), F.count_if(F.col("deleted")).alias("deleted_count")
+        F.count_if(live()).alias("live_count"), F.count_if(F.col("deleted")).alias("deleted_count")
     )
     status = (
         F.when(F.col("deleted_count") == 0, F.lit("live"))
@@ -108,9 +106,9 @@ def duplicate_keys(store: DataFrame, spec: TableSpec) -> DataFrame:
 
 def partition_counts(store: DataFrame) -> DataFrame:
     """Per storage partition: all rows and live rows. Reads only the flag and the partition."""
-    return store.groupBy(PART).agg(F.count(F.lit(1)).alias("row_count"), F.count_if(LIVE).alias("live_count"))
+    return store.groupBy(PART).agg(F.count(F.lit(1)).alias("row_count"), F.count_if(live()).alias("live_count"))
 
 
 def live_counts(store: DataFrame, spec: TableSpec) -> DataFrame:
     """Live rows per series."""
-    return store.where(LIVE).groupBy(*spec.series).agg(F.count(F.lit(1)).alias("live_count"))
+    return store.where(live()).groupBy(*spec.series).agg(F.count(F.lit(1)).alias("live_count"))
