@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ticklake.tables import PART, TableSpec
 
@@ -25,14 +26,27 @@ def as_store_rows(winners: DataFrame, spec: TableSpec) -> DataFrame:
     return winners.select(*spec.key, *spec.values, F.lit(False).alias("deleted"), PART)
 
 
+PRIORITY = "_priority"
+
+
 def merge_rows(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
-    """``stored`` with every key of ``winners`` replaced by the winning row.
+    """Stored rows and winning rows together, each tagged with a priority; winners rank higher.
+
+    The union is not yet one row per key: :func:`keep_latest` resolves it, and the store
+    layout does the same in the shuffle it needs anyway, so no join is spent on it.
+    """
+    old = stored.select(*spec.columns, PART, F.lit(0).alias(PRIORITY))
+    new = as_store_rows(winners, spec).withColumn(PRIORITY, F.lit(1))
+    return old.unionByName(new)
+
+
+def keep_latest(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key of a prioritised union: the one with the highest priority.
 
-    ``stored`` must carry the partition column. Stored copies of one key collapse to one row
-    only where a winner replaces them.
+    Rows of one priority and key are copies, so which of them is kept does not matter.
     """
-    kept = stored.join(winners.select(*spec.key), list(spec.key), "left_anti")
-    return kept.select(*spec.columns, PART).unionByName(as_store_rows(winners, spec))
+    order = Window.partitionBy(PART, *spec.key).orderBy(F.col(PRIORITY).desc())
+    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank", PRIORITY)
 
 
 def save_changes(winners: DataFrame, stored: DataFrame, prepared: DataFrame, spec: TableSpec) -> DataFrame:

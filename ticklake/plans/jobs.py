@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import partition_of
 from ticklake.operators.batches import missing_code, prepared_arrivals
 from ticklake.operators.delete import apply_deletes, delete_counts, flagged_partitions, replayed_store
-from ticklake.operators.upsert import latest_per_key, merge_rows
+from ticklake.operators.upsert import PRIORITY, latest_per_key, merge_rows
 from ticklake.sources.store import read_store, rewrite_partitions, write_new_store
 from ticklake.tables import PART, TableSpec
 from ticklake.workspace import shared_folder
@@ -108,7 +108,9 @@ def write_store_copy(given: DataFrame, path: str, spec: TableSpec, dedupe: bool
     """Write a store handed over as one table (stored columns, UTC) into the partitioned layout.
 
     With ``dedupe``, copies of one key collapse to one row; copies are identical, so any one
-    will do.
+    will do. The collapse happens in the shuffle that lays the store out.
     """
-    rows = given.dropDuplicates(list(spec.key)) if dedupe else given
-    write_new_store(rows.withColumn(PART, partition_of("datetime", spec.unit)), path, spec)
+    rows = given.withColumn(PART, partition_of("datetime", spec.unit))
+    if dedupe:
+        rows = rows.withColumn(PRIORITY, F.lit(0))
+    write_new_store(rows, path, spec)

@@ -164,7 +164,7 @@ def replayed(spark: SparkSession, folder: str, spec: TableSpec, db_tz: str) -> D
     """The store after all saves and deletes in their recorded order, as a DataFrame."""
     _, winners = _save_inputs(spark, folder, spec, db_tz)
     deletes = read_series_deletes(spark, folder, spec)
-    return replayed_store(given_store(spark, folder, spec), winners, deletes, spec)
+    return upsert.keep_latest(replayed_store(given_store(spark, folder, spec), winners, deletes, spec), spec)
 
 
 def bar_overview_after_history(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklake.operators.upsert import PRIORITY, keep_latest
 from ticklake.tables import PART, TableSpec
 
 JOURNAL_SCHEMA = T.StructType(
@@ -66,14 +67,21 @@ def read_store(spark: SparkSession, path: str, spec: TableSpec, parts: Iterable
 
 def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows spread over tasks by partition and key, sorted, so files are even and row groups
-    hold narrow key ranges. A large day or month is split across tasks, never sent to one."""
+    hold narrow key ranges. A large day or month is split across tasks, never sent to one.
+
+    A prioritised union (see :func:`ticklake.operators.upsert.merge_rows`) is resolved to one
+    row per key in the same shuffle: the range layout already keeps each key in one task.
+    """
     order = [PART, *spec.key]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order)
+    if PRIORITY in rows.columns:
+        return keep_latest(ranged, spec).select(*spec.columns, PART)
+    return ranged.sortWithinPartitions(*order).select(*spec.columns, PART)
 
 
 def write_new_store(rows: DataFrame, path: str, spec: TableSpec) -> None:
     """Write ``rows`` (stored columns plus ``part``) as a new store at ``path``."""
-    laid_out(rows.select(*spec.columns, PART), spec).write.mode("errorifexists").partitionBy(PART).parquet(path)
+    laid_out(rows, spec).write.mode("errorifexists").partitionBy(PART).parquet(path)
 
 
 def _journal(spark: SparkSession, path: str, run: str, state: str, staging: str) -> None:
@@ -86,7 +94,7 @@ def stage(rows: DataFrame, path: str, spec: TableSpec) -> tuple[str, str]:
     spark = rows.sparkSession
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staging = f"{path}/_staging/{run}"
-    laid_out(rows.select(*spec.columns, PART), spec).write.partitionBy(PART).parquet(staging)
+    laid_out(rows, spec).write.partitionBy(PART).parquet(staging)
     _journal(spark, path, run, "staged", staging)
     return run, staging
 
