@@ -51,3 +51,17 @@ def test_winner_aggregate_combines_before_the_shuffle(spark):
     text = plan(feeds.bar_superseded_arrivals(spark, tables("sf0.001")))
     # A bar's winner is found by an aggregate with a partial step before its exchange.
     assert "partial_max(struct(seq" in text
+
+
+def test_store_load_prunes_partitions(spark, workdir):
+    import datetime as dt
+
+    from ticklake import TICK, MarketStore
+    from ticklake.plans.jobs import write_store_copy
+    from ticklake.sources.inputs import read_given_store
+
+    write_store_copy(read_given_store(spark, tables("sf0.001"), TICK), f"{workdir}/ticks", TICK)
+    store = MarketStore(spark, workdir)
+    text = plan(store.load_tick_data("hx2406", "XCE", dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 1, 15)))
+    assert re.search(r"PartitionFilters: \[isnotnull\(part#\d+\), \(part#\d+ >= 2024-03-01\), \(part#\d+ <= 2024-03-01\)\]", text)
+    assert "EqualTo(symbol,hx2406), EqualTo(exchange,XCE), GreaterThanOrEqual(datetime,2024-03-01T01:00)" in text

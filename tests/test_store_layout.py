@@ -12,6 +12,7 @@ from ticklake.plans.jobs import delete_from, save_into, write_store_copy
 from ticklake.sources.inputs import SERIES_DELETES_SCHEMA, read_arrivals, read_given_store
 from ticklake.sources.store import read_store, recover, stage, unpublished_runs
 from ticklake.tables import BAR, PART, TICK
+from ticklake.workspace import materialize
 
 
 def files(path):
@@ -62,7 +63,7 @@ def test_recover_finishes_an_interrupted_save(spark, workdir):
 
     path = f"{workdir}/bars"
     write_store_copy(read_given_store(spark, folder, BAR), path, BAR)
-    winners = latest_per_key(prepared_arrivals(arrivals, BAR, "Asia/Shanghai"), BAR).checkpoint()
+    winners = materialize(latest_per_key(prepared_arrivals(arrivals, BAR, "Asia/Shanghai"), BAR), "winners")
     parts = [r[0] for r in winners.select(PART).distinct().collect()]
     run, staging = stage(merge_rows(read_store(spark, path, BAR, parts), winners, BAR), path, BAR)
     # The process stops after replacing only some of the staged partitions.

@@ -2,9 +2,9 @@
 
 Spark's own broadcast decision rests on file-size estimates, which say nothing about a filtered
 or aggregated side, and its runtime re-plan only kicks in after both sides have been shuffled.
-Here the small side is materialised into the shared checkpoint folder, counted, and broadcast
-only when the count is under a row limit. Beyond the limit the join stays a shuffle join, and
-adaptive execution splits skewed keys.
+Here the small side is written once as a table in the shared folder, counted from its file
+metadata, and broadcast only when the count is under a row limit. Beyond the limit the join
+stays a shuffle join, and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.workspace import shared_folder
+from ticklake.workspace import materialize
 
 # Largest side, in rows, that is broadcast to every executor. Rows on these sides are a handful
 # of codes and numbers, so the limit keeps a broadcast well under 100 MB.
@@ -21,8 +21,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 def bounded_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``small`` materialised once, with a broadcast hint when it has at most ``row_limit`` rows."""
-    shared_folder(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    small = materialize(small, "small-side")
     if small.count() <= row_limit:
         return F.broadcast(small)
     return small

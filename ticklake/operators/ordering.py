@@ -9,7 +9,7 @@ key, such as the storage partition of a time. Counting rows per (group, bucket)
 map-side-combined aggregate, and the running total per group runs over buckets, not rows.
 
 :func:`with_global_position` ranks a whole frame. It range-partitions the frame, materialises
-it once in the shared checkpoint folder so that partition numbers are fixed, and uses the
+it once as a table in the shared folder so that partition numbers are fixed, and uses the
 partition number as the bucket.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticklake.operators.joins import join_small
-from ticklake.workspace import shared_folder
+from ticklake.workspace import materialize
 
 
 def with_position(
@@ -54,14 +54,13 @@ def with_position(
 def with_global_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Add ``name``, the 1-based rank of each row of the whole frame by ``order``."""
     order = list(order)
-    shared_folder(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "ranked")
     spans = ranged.groupBy("_pid").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))

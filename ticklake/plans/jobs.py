@@ -2,7 +2,8 @@
 
 Each job reads the store fresh, works out the partitions it must rewrite, and replaces only those
 (see :mod:`ticklake.sources.store`). Intermediate results that feed more than one step are
-checkpointed into the shared folder, so they are computed once and survive a lost executor.
+written once as tables in the shared folder, so they are computed once and survive a lost
+executor.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ticklake.operators.delete import apply_deletes, delete_counts, flagged_part
 from ticklake.operators.upsert import PRIORITY, latest_per_key, merge_rows
 from ticklake.sources.store import read_store, rewrite_partitions, write_new_store
 from ticklake.tables import PART, TableSpec
-from ticklake.workspace import shared_folder
+from ticklake.workspace import materialize
 
 
 def _parts(df: DataFrame) -> list:
@@ -51,8 +52,7 @@ def save_into(spark: SparkSession, path: str, spec: TableSpec, arrivals: DataFra
     Batches with a missing code are skipped whole. Returns the number of partitions rewritten;
     0 means nothing was written.
     """
-    shared_folder(spark)
-    winners = latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec).checkpoint(eager=True)
+    winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
     parts = _parts(winners)
     if not parts:
         return 0
@@ -92,8 +92,7 @@ def replay_into(
     position ``d`` runs after every save batch with ``batch_id <= d``. Returns the number of
     partitions rewritten.
     """
-    shared_folder(spark)
-    winners = latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec).checkpoint(eager=True)
+    winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
     stored = read_store(spark, path, spec)
     touched = winners.select(PART).unionByName(flagged_partitions(stored, deletes, spec))
     parts = _parts(touched)

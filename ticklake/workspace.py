@@ -30,3 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder for one run of one job. It is left in place: results read from it lazily."""
     return f"{shared_folder(spark)}/ticklake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage, so later steps and a lost executor read written files instead of
+    recomputing the plan, and the table is columnar for the reads that follow.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
