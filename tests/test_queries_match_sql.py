@@ -44,6 +44,8 @@ CASES = {
     "tick_overview_after_history": (stores.tick_overview_after_history, stores.TICK_OVERVIEW_AFTER_HISTORY_SQL),
     "replay_bar_delete_counts": (stores.replay_bar_delete_counts, stores.REPLAY_BAR_DELETE_COUNTS_SQL),
     "replay_tick_delete_counts": (stores.replay_tick_delete_counts, stores.REPLAY_TICK_DELETE_COUNTS_SQL),
+    "bar_quality_audit": (stores.bar_quality_audit, stores.BAR_QUALITY_AUDIT_SQL),
+    "tick_book_audit": (stores.tick_book_audit, stores.TICK_BOOK_AUDIT_SQL),
     "create_market_tables": (writes.create_market_tables, writes.CREATE_MARKET_TABLES_SQL),
     "save_bars": (writes.save_bars, writes.SAVE_BARS_SQL),
     "save_ticks": (writes.save_ticks, writes.SAVE_TICKS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import DEFAULT_DB_TZ, from_utc, partition_of
-from ticklake.operators import batches, overview, upsert
+from ticklake.operators import batches, overview, quality, upsert
 from ticklake.operators.delete import replayed_delete_counts, replayed_store
 from ticklake.operators.joins import join_small
 from ticklake.operators.load import range_bounds
@@ -193,6 +193,18 @@ def replay_tick_delete_counts(spark: SparkSession, folder: str, db_tz: str = DEF
     return replay_delete_counts(spark, folder, TICK, db_tz)
 
 
+def bar_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bar series, live bars whose measures break price rules: high below low, close
+    outside the range, prices at or below zero, NaN volume or turnover."""
+    return quality.bar_quality(read_given_store(spark, folder, BAR))
+
+
+def tick_book_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tick instrument, live ticks with a crossed book, a price outside the limits, or an
+    empty top level."""
+    return quality.tick_book(read_given_store(spark, folder, TICK))
+
+
 # DuckDB statements of what the reports above return, over the input tables.
 
 
@@ -311,3 +323,17 @@ BAR_OVERVIEW_AFTER_HISTORY_SQL = _overview_after_history_sql("bar")
 TICK_OVERVIEW_AFTER_HISTORY_SQL = _overview_after_history_sql("tick")
 REPLAY_BAR_DELETE_COUNTS_SQL = _replay_delete_counts_sql("bar")
 REPLAY_TICK_DELETE_COUNTS_SQL = _replay_delete_counts_sql("tick")
+BAR_QUALITY_AUDIT_SQL = """SELECT symbol, exchange, interval, count(*) AS live_count,
+  count(*) FILTER (WHERE high_price < low_price) AS high_below_low,
+  count(*) FILTER (WHERE high_price >= low_price AND (close_price > high_price OR close_price < low_price))
+    AS close_outside_range,
+  count(*) FILTER (WHERE open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0)
+    AS non_positive_price,
+  count(*) FILTER (WHERE isnan(volume) OR isnan(turnover)) AS nan_activity
+FROM bar_store WHERE NOT deleted GROUP BY ALL"""
+TICK_BOOK_AUDIT_SQL = """SELECT symbol, exchange, count(*) AS live_count,
+  count(*) FILTER (WHERE bid_price_1 > 0 AND ask_price_1 > 0 AND bid_price_1 >= ask_price_1) AS crossed_book,
+  count(*) FILTER (WHERE last_price > 0 AND limit_up > 0 AND limit_down > 0
+                   AND (last_price > limit_up OR last_price < limit_down)) AS outside_limits,
+  count(*) FILTER (WHERE bid_volume_1 = 0 OR ask_volume_1 = 0) AS empty_top_level
+FROM tick_store WHERE NOT deleted GROUP BY ALL"""
