@@ -15,7 +15,7 @@ from ticklake.functions.times import partition_of
 from ticklake.operators.batches import missing_code, prepared_arrivals
 from ticklake.operators.delete import apply_deletes, delete_counts, flagged_partitions, replayed_store
 from ticklake.operators.upsert import PRIORITY, latest_per_key, merge_rows
-from ticklake.sources.store import read_store, rewrite_partitions, write_new_store
+from ticklake.sources.store import read_store, rewrite_partitions, tasks_for, write_new_store
 from ticklake.tables import PART, TableSpec
 from ticklake.workspace import materialize
 
@@ -56,8 +56,9 @@ def save_into(spark: SparkSession, path: str, spec: TableSpec, arrivals: DataFra
     parts = _parts(winners)
     if not parts:
         return 0
-    merged = merge_rows(read_store(spark, path, spec, parts), winners, spec)
-    rewrite_partitions(merged, path, spec)
+    stored = read_store(spark, path, spec, parts)
+    tasks = tasks_for(stored, winners, partitions=len(parts))
+    rewrite_partitions(merge_rows(stored, winners, spec), path, spec, tasks)
     return len(parts)
 
 
@@ -73,8 +74,9 @@ def delete_from(
     delete_counts(stored, deletes, spec).write.parquet(result_path)
     parts = _parts(flagged_partitions(stored, deletes, spec))
     if parts:
-        rows = apply_deletes(read_store(spark, path, spec, parts), deletes, spec)
-        rewrite_partitions(rows, path, spec)
+        touched = read_store(spark, path, spec, parts)
+        tasks = tasks_for(touched, partitions=len(parts))
+        rewrite_partitions(apply_deletes(touched, deletes, spec), path, spec, tasks)
     return spark.read.parquet(result_path)
 
 
@@ -98,8 +100,9 @@ def replay_into(
     parts = _parts(touched)
     if not parts:
         return 0
-    rows = replayed_store(read_store(spark, path, spec, parts), winners, deletes, spec)
-    rewrite_partitions(rows, path, spec)
+    old = read_store(spark, path, spec, parts)
+    tasks = tasks_for(old, winners, partitions=len(parts))
+    rewrite_partitions(replayed_store(old, winners, deletes, spec), path, spec, tasks)
     return len(parts)
 
 
@@ -112,4 +115,4 @@ def write_store_copy(given: DataFrame, path: str, spec: TableSpec, dedupe: bool
     rows = given.withColumn(PART, partition_of("datetime", spec.unit))
     if dedupe:
         rows = rows.withColumn(PRIORITY, F.lit(0))
-    write_new_store(rows, path, spec)
+    write_new_store(rows, path, spec, tasks_for(given))

@@ -20,6 +20,7 @@ table. One writer per store at a time is assumed.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
@@ -65,23 +66,43 @@ def read_store(spark: SparkSession, path: str, spec: TableSpec, parts: Iterable
     return df
 
 
-def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows spread over tasks by partition and key, sorted, so files are even and row groups
-    hold narrow key ranges. A large day or month is split across tasks, never sent to one.
+# Rows per task when a store is laid out: about 100 MB to 600 MB of Parquet for bars or ticks.
+ROWS_PER_TASK = 2_000_000
+
+
+def tasks_for(*inputs: DataFrame, partitions: int | None = None) -> int:
+    """Tasks for laying out the rows of ``inputs``.
+
+    At least their row count over ``ROWS_PER_TASK``, so no task gets too much; and, since every
+    storage partition a task touches costs it a file, at least as many tasks as the cluster
+    runs at once, up to the number of ``partitions`` written, so files are opened in parallel.
+    ``inputs`` should be Parquet scans or written tables, whose counts come from file footers.
+    """
+    rows = sum(df.count() for df in inputs)
+    parallel = inputs[0].sparkSession.sparkContext.defaultParallelism
+    if partitions is not None:
+        parallel = min(parallel, partitions)
+    return max(1, math.ceil(rows / ROWS_PER_TASK), parallel)
+
+
+def laid_out(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> DataFrame:
+    """Rows spread over ``tasks`` tasks by range of partition and key, sorted, so files are even
+    and row groups hold narrow key ranges. A large day or month is split across tasks, never
+    sent to one. Without ``tasks``, adaptive execution sizes the ranges.
 
     A prioritised union (see :func:`ticklake.operators.upsert.merge_rows`) is resolved to one
     row per key in the same shuffle: the range layout already keeps each key in one task.
     """
     order = [PART, *spec.key]
-    ranged = rows.repartitionByRange(*order)
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     if PRIORITY in rows.columns:
         return keep_latest(ranged, spec).select(*spec.columns, PART)
     return ranged.sortWithinPartitions(*order).select(*spec.columns, PART)
 
 
-def write_new_store(rows: DataFrame, path: str, spec: TableSpec) -> None:
+def write_new_store(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> None:
     """Write ``rows`` (stored columns plus ``part``) as a new store at ``path``."""
-    laid_out(rows, spec).write.mode("errorifexists").partitionBy(PART).parquet(path)
+    laid_out(rows, spec, tasks).write.mode("errorifexists").partitionBy(PART).parquet(path)
 
 
 def _journal(spark: SparkSession, path: str, run: str, state: str, staging: str) -> None:
@@ -89,12 +110,12 @@ def _journal(spark: SparkSession, path: str, run: str, state: str, staging: str)
     spark.createDataFrame(line, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_journal")
 
 
-def stage(rows: DataFrame, path: str, spec: TableSpec) -> tuple[str, str]:
+def stage(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> tuple[str, str]:
     """Write the full new content of the partitions in ``rows`` beside the store."""
     spark = rows.sparkSession
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staging = f"{path}/_staging/{run}"
-    laid_out(rows, spec).write.partitionBy(PART).parquet(staging)
+    laid_out(rows, spec, tasks).write.partitionBy(PART).parquet(staging)
     _journal(spark, path, run, "staged", staging)
     return run, staging
 
@@ -112,9 +133,9 @@ def publish(spark: SparkSession, path: str, spec: TableSpec, run: str, staging:
     _journal(spark, path, run, "published", staging)
 
 
-def rewrite_partitions(rows: DataFrame, path: str, spec: TableSpec) -> str:
+def rewrite_partitions(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> str:
     """Stage and publish ``rows`` as the new content of the partitions they cover."""
-    run, staging = stage(rows, path, spec)
+    run, staging = stage(rows, path, spec, tasks)
     publish(rows.sparkSession, path, spec, run, staging)
     return run
 
