@@ -82,3 +82,37 @@ def test_recover_finishes_an_interrupted_save(spark, workdir):
     assert rows(spark, path, BAR) == rows(spark, expected_path, BAR)
     assert unpublished_runs(spark, path) == []
     assert recover(spark, path, BAR) == []
+
+
+def test_consistent_read_hides_a_publish_in_progress(spark, workdir):
+    from ticklake.operators.overview import overview
+    from ticklake.sources.store import consistent_read
+
+    folder = tables("sf0.001")
+    arrivals = read_arrivals(spark, folder, TICK)
+    expected_path = f"{workdir}/expected"
+    write_store_copy(read_given_store(spark, folder, TICK), expected_path, TICK)
+    save_into(spark, expected_path, TICK, arrivals, "Asia/Shanghai")
+
+    path = f"{workdir}/ticks"
+    write_store_copy(read_given_store(spark, folder, TICK), path, TICK)
+    winners = materialize(latest_per_key(prepared_arrivals(arrivals, TICK, "Asia/Shanghai"), TICK), "winners")
+    parts = [r[0] for r in winners.select(PART).distinct().collect()]
+    _, staging = stage(merge_rows(read_store(spark, path, TICK, parts), winners, TICK), path, TICK)
+    # The publish has replaced only some partitions so far.
+    staged = spark.read.schema(TICK.partitioned_schema).parquet(staging)
+    (
+        staged.where(F.col(PART).isin(sorted(parts)[::2]))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART)
+        .parquet(path)
+    )
+
+    def summary(store):
+        return overview(store, TICK, "UTC").drop("position")
+
+    mixed = sorted(summary(read_store(spark, path, TICK)).collect())
+    finished = sorted(summary(read_store(spark, expected_path, TICK)).collect())
+    assert mixed != finished
+    assert sorted(consistent_read(spark, path, TICK, summary).collect()) == finished

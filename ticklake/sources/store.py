@@ -16,6 +16,11 @@ partition replaced, old, or missing; :func:`recover` publishes every staged run
 
 Names starting with ``_`` are invisible to Spark's readers, so neither folder shows in the
 table. One writer per store at a time is assumed.
+
+**Reads during writes.** :func:`consistent_read` gives a reader one state of the store while a
+writer works: partitions of a staged but unpublished run are read from the staging folder, so
+a publish in progress is invisible; and the read is checked against the journal afterwards and
+repeated if a new rewrite was staged or published meanwhile.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from pyspark.sql import types as T
 
 from ticklake.operators.upsert import PRIORITY, keep_latest
 from ticklake.tables import PART, TableSpec
+from ticklake.workspace import materialize
 
 JOURNAL_SCHEMA = T.StructType(
     [
@@ -151,6 +157,59 @@ def unpublished_runs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return [(r["run"], r["staging"]) for r in pending]
 
 
+def journal_lines(spark: SparkSession, path: str) -> tuple:
+    """Every journal line as a sorted tuple: a fingerprint of all rewrites so far."""
+    if not exists(spark, f"{path}/_journal"):
+        return ()
+    rows = spark.read.schema(JOURNAL_SCHEMA).parquet(f"{path}/_journal").select("run", "state", "staging").collect()
+    return tuple(sorted(tuple(r) for r in rows))
+
+
+def current_view(spark: SparkSession, path: str, spec: TableSpec, lines: tuple) -> DataFrame:
+    """The store as it is once every staged run in ``lines`` is published.
+
+    Partitions of unpublished runs are read from their staging folders, the latest run per
+    partition winning; all other partitions are read from the store.
+    """
+    published = {run for run, state, _ in lines if state == "published"}
+    pending = sorted({(run, staging) for run, state, staging in lines if state == "staged" and run not in published})
+    store = read_store(spark, path, spec)
+    if not pending:
+        return store
+    owner = {}
+    for run, staging in pending:
+        staged = spark.read.schema(spec.partitioned_schema).parquet(staging)
+        for row in staged.select(PART).distinct().collect():
+            owner[row[0]] = staging
+    view = store.where(~F.col(PART).isin(list(owner)))
+    for staging in sorted(set(owner.values())):
+        parts = [p for p, s in owner.items() if s == staging]
+        view = view.unionByName(read_store(spark, staging, spec, parts))
+    return view
+
+
+def consistent_read(
+    spark: SparkSession, path: str, spec: TableSpec, query, attempts: int = 20
+) -> DataFrame:
+    """``query`` applied to one consistent state of the store, even while a writer works.
+
+    ``query`` maps the store (stored columns plus ``part``) to a result, which is written once
+    to the shared folder; keep it small, such as an overview or a load. The read is repeated
+    when a rewrite was staged or published while it ran, or when a file it listed was replaced.
+    """
+    for _ in range(attempts):
+        before = journal_lines(spark, path)
+        try:
+            result = materialize(query(current_view(spark, path, spec, before)), "consistent-read")
+        except Exception as error:  # a file listed before a publish replaced it
+            if "FILE_NOT_EXIST" not in str(error) and "FileNotFound" not in str(error):
+                raise
+            continue
+        if journal_lines(spark, path) == before:
+            return result
+    raise RuntimeError(f"the store at {path} kept changing; no consistent read in {attempts} attempts")
+
+
 def recover(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
     """Finish every rewrite that was staged but not published, in the order they ran.
 
