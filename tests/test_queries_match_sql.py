@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import tables
-from oracle import differences
+from duckdb_compare import differences
 from ticklake.plans import feeds, stores, writes
 
 CASES = {

@@ -14,6 +14,7 @@ D = dt.datetime
 
 
 def arrivals(spark):
+    # Made-up bars for the test, with one batch missing a symbol.
     rows = []
     seq = 0
     for batch in range(1, 9):
