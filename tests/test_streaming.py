@@ -84,3 +84,25 @@ def test_stream_replay_holds_early_deletes(spark, workdir):
         ).awaitTermination()
     assert finish_replay(spark, store, BAR) == 1
     assert store_rows(spark, store) == store_rows(spark, batch_store)
+
+
+def test_rerun_of_the_last_micro_batch_changes_nothing(spark, workdir):
+    import os
+
+    data = arrivals(spark)
+    store, landing, checkpoint = f"{workdir}/stream", f"{workdir}/landing", f"{workdir}/ckpt"
+    for lo, hi in [(1, 4), (5, 8)]:
+        data.where(F.col("batch_id").between(lo, hi)).coalesce(1).write.mode("append").parquet(landing)
+        save_stream(landing_stream(spark, landing, BAR.arrival_schema), store, BAR, checkpoint,
+                    "Asia/Shanghai").awaitTermination()
+    finished = store_rows(spark, store)
+    # As if the process had stopped after applying the last micro-batch but before recording it:
+    # Spark runs that micro-batch again on restart.
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    if os.path.exists(f"{checkpoint}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{checkpoint}/commits/.{commits[-1]}.crc")
+    save_stream(landing_stream(spark, landing, BAR.arrival_schema), store, BAR, checkpoint,
+                "Asia/Shanghai").awaitTermination()
+    assert sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == commits
+    assert store_rows(spark, store) == finished
