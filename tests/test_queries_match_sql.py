@@ -62,6 +62,7 @@ CASES = {
     "load_bars": (writes.load_bars, writes.LOAD_BARS_SQL),
     "load_ticks": (writes.load_ticks, writes.LOAD_TICKS_SQL),
     "load_request_sizes": (writes.load_request_sizes, writes.LOAD_REQUEST_SIZES_SQL),
+    "load_window_coverage": (writes.load_window_coverage, writes.LOAD_WINDOW_COVERAGE_SQL),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import DEFAULT_DB_TZ, partition_of
-from ticklake.operators.load import export_records, load, request_sizes
+from ticklake.operators.load import export_records, load, request_sizes, window_coverage
 from ticklake.operators.overview import partition_counts
 from ticklake.plans.jobs import delete_from, replay_into, save_into, write_store_copy
 from ticklake.plans import sqlparts as sql
@@ -177,6 +177,17 @@ def load_request_sizes(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB
     return sizes[0].unionByName(sizes[1])
 
 
+def load_window_coverage(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+    """Per bar or tick load request: records found, their first and last time, and the gaps in
+    seconds between the requested bounds and the data, from the partitioned stores."""
+    found = []
+    for spec in (BAR, TICK):
+        path = stored_copy(spark, folder, spec, f"coverage-{spec.name}")
+        requests = read_load_requests(spark, folder, spec)
+        found.append(window_coverage(read_store(spark, path, spec), requests, spec, db_tz))
+    return found[0].unionByName(found[1])
+
+
 # DuckDB statements of what the queries above return, over the input tables.
 
 
@@ -257,3 +268,19 @@ REPLAY_TICK_HISTORY_SQL = _store_sql("tick", sql.replayed_store_cte("tick"), "fi
 LOAD_BARS_SQL = _load_sql("bar")
 LOAD_TICKS_SQL = _load_sql("tick")
 LOAD_REQUEST_SIZES_SQL = f"{_request_sizes_sql('bar')}\nUNION ALL\n{_request_sizes_sql('tick')}"
+
+
+def _coverage_sql(t: str) -> str:
+    return f"""SELECT q.request_id, coalesce(m.n, 0) AS row_count,
+  {sql.from_utc('m.f')} AS first_datetime, {sql.from_utc('m.l')} AS last_datetime,
+  date_diff('microsecond', {sql.to_utc('q.start_time')}, m.f) / 1e6 AS start_gap_seconds,
+  date_diff('microsecond', m.l, {sql.to_utc('q.end_time')}) / 1e6 AS end_gap_seconds
+FROM load_requests q LEFT JOIN (
+  WITH {sql.requests_cte(t)}
+  SELECT r.request_id, count(*) AS n, min(b.datetime) AS f, max(b.datetime) AS l
+  FROM {sql.matches(t, f'(SELECT DISTINCT * FROM {t}_store)')} GROUP BY r.request_id) m
+  ON q.request_id = m.request_id
+WHERE q.table_name = '{t}'"""
+
+
+LOAD_WINDOW_COVERAGE_SQL = f"{_coverage_sql('bar')}\nUNION ALL\n{_coverage_sql('tick')}"
