@@ -50,9 +50,9 @@ JOURNAL_SCHEMA = T.StructType(
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table."""
+    """True when ``path`` exists; a batch read checks its paths when the frame is made."""
     try:
-        spark.read.format("parquet").schema(T.StructType([])).load(path).limit(0).collect()
+        spark.read.schema(T.StructType([])).parquet(path)
         return True
     except AnalysisException:
         return False

@@ -159,12 +159,13 @@ def replay_stream(
             *([] if "interval" in spec.series else [F.lit(None).cast("string").alias("interval")]),
         ).select(*SERIES_DELETES_SCHEMA.names)
         seen = save_rows.agg(F.max("batch_id")).first()[0]
-        high = max(x for x in (high, seen) if x is not None) if (high, seen) != (None, None) else None
+        known = [x for x in (high, seen) if x is not None]
+        high = max(known) if known else None
         pending = held.unionByName(new).dropDuplicates(["request_id"])
-        ready = pending.where(F.col("batch_id") <= F.lit(high)) if high is not None else pending.limit(0)
-        replay_into(session, store_path, spec, save_rows, ready, db_tz)
-        later = pending.where(F.col("batch_id") > F.lit(high)) if high is not None else pending
-        _record(session, store_path, epoch, high, later)
+        # A delete is due once a save batch at or after its position has been applied.
+        due = F.col("batch_id") <= F.lit(high) if high is not None else F.lit(False)
+        replay_into(session, store_path, spec, save_rows, pending.where(due), db_tz)
+        _record(session, store_path, epoch, high, pending.where(~due))
 
     return _start(as_saves.unionByName(as_deletes), apply, checkpoint, trigger)
 
@@ -180,7 +181,7 @@ def finish_replay(spark: SparkSession, store_path: str, spec: TableSpec) -> int:
     if count:
         none = spark.createDataFrame([], spec.arrival_schema)
         replay_into(spark, store_path, spec, none, held, "UTC")
-        _record(spark, store_path, epoch, high, held.limit(0))
+        _record(spark, store_path, epoch, high, held.where(F.lit(False)))
     return count
 
 
