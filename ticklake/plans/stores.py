@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.times import DEFAULT_DB_TZ, from_utc, partition_of
 from ticklake.operators import batches, overview, quality, upsert
 from ticklake.operators.delete import replayed_delete_counts, replayed_store
-from ticklake.operators.joins import join_small
+from ticklake.operators.joins import join_small, restrict_to_codes
 from ticklake.operators.load import range_bounds
 from ticklake.plans import sqlparts as sql
 from ticklake.sources.inputs import (
@@ -22,6 +22,7 @@ from ticklake.sources.inputs import (
     read_series_deletes,
 )
 from ticklake.tables import BAR, PART, TICK, TableSpec
+from ticklake.workspace import materialize
 
 
 def given_store(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -130,9 +131,18 @@ def _save_inputs(spark: SparkSession, folder: str, spec: TableSpec, db_tz: str):
     return prepared, upsert.latest_per_key(prepared, spec)
 
 
+def _stored_near(spark: SparkSession, folder: str, spec: TableSpec, winners: DataFrame) -> DataFrame:
+    """Stored rows that can share a key with ``winners``: those in the winners' partitions and,
+    when the list is short, with their symbols. The rest of the store is never shuffled."""
+    parts = [r[0] for r in winners.select(PART).distinct().collect()]
+    nearby = given_store(spark, folder, spec).where(F.col(PART).isin(parts))
+    return restrict_to_codes(nearby, winners)
+
+
 def save_changes(spark: SparkSession, folder: str, spec: TableSpec, db_tz: str) -> DataFrame:
     prepared, winners = _save_inputs(spark, folder, spec, db_tz)
-    return upsert.save_changes(winners, read_given_store(spark, folder, spec), prepared, spec)
+    winners = materialize(winners, f"winners-{spec.name}")
+    return upsert.save_changes(winners, _stored_near(spark, folder, spec, winners), prepared, spec)
 
 
 def bar_save_changes(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
@@ -147,7 +157,8 @@ def tick_save_changes(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_
 
 def revivals(spark: SparkSession, folder: str, spec: TableSpec, db_tz: str) -> DataFrame:
     _, winners = _save_inputs(spark, folder, spec, db_tz)
-    return upsert.revivals(winners, read_given_store(spark, folder, spec), spec)
+    winners = materialize(winners, f"winners-{spec.name}")
+    return upsert.revivals(winners, _stored_near(spark, folder, spec, winners), spec)
 
 
 def bar_revivals(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
