@@ -94,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
     hits = aligned.join(items.drop("windows"), ["item_id", "item_version"])
     renamed = hits.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    checked = join_small(texts.distinct(), renamed, same_row).withColumn("doc_words", _split(F.col("words")))
+    checked = join_small(texts, renamed, same_row).withColumn("doc_words", _split(F.col("words")))
     # Places of the item that lie in a found window and hold a placeholder, with both texts' values.
     covered = F.array_distinct(F.flatten(F.transform("found", lambda at: F.sequence(at, at + WINDOW - 1))))
     slots = F.filter(covered, lambda i: F.get("item_template", i).startswith("<"))
