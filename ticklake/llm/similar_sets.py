@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 
 from ticklake.llm.common import read_corpus
 from ticklake.llm.components import connected_components
+from ticklake.operators.joins import join_small
 from ticklake.workspace import materialize
 
 # Sets of at least this size may be handled by inverted lists, if their cost allows.
@@ -66,7 +67,10 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     mixed = np.full(runs, width, np.uint64)
     for i in range(width):
         mixed = _mix(mixed + hashed[i : i + runs])
-    return np.unique(mixed)
+    mixed.sort()
+    first = np.ones(len(mixed), bool)
+    np.not_equal(mixed[1:], mixed[:-1], out=first[1:])
+    return mixed[first]
 
 
 @lru_cache(maxsize=None)
@@ -116,8 +120,9 @@ def _prefix(elements: np.ndarray, percent: int) -> np.ndarray:
     return elements[: len(elements) + (-len(elements) * percent) // 100 + 1]
 
 
-def _described(docs: DataFrame, words: int) -> DataFrame:
-    """Size and content hashes of each row's set."""
+def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Size and content hashes of each row's set, and the prefixes of large ones."""
+    least = LEAST_HEAVY * percent // 100
 
     def describe(batches):
         for batch in batches:
@@ -128,38 +133,35 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                     "n": [len(s) for s in sets],
                     "h1": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                     "h2": np.array([_mix(s * np.uint64(_ODD[2])).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+                    "prefix": [_prefix(s, percent).view(np.int64) if len(s) >= least else None for s in sets],
                 }
             )
 
-    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long")
+    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long, prefix array<long>")
 
 
-def _keyed(docs: DataFrame, words: int, percent: int, heavy: bool, least: int, below: int | None) -> DataFrame:
-    """``doc``, ``n`` and ``key`` rows: subset keys, or with ``heavy`` the prefix elements, of sets
-    with at least ``least`` and fewer than ``below`` elements."""
+def _keyed(docs: DataFrame, words: int, percent: int, below: int | None) -> DataFrame:
+    """``doc`` and ``key`` rows with the subset keys of sets with fewer than ``below`` elements."""
 
     def keys_of(batches):
         for batch in batches:
-            rows, keys, sizes, held = [], [], [], 0
+            rows, keys, held = [], [], 0
             ids = batch["doc"].to_numpy()
             for i, text in enumerate(batch["text"]):
                 elements = shingles(text, words)
-                if len(elements) >= least and (below is None or len(elements) < below):
-                    keys.append(_prefix(elements, percent) if heavy else subset_keys(elements, percent))
+                if len(elements) and (below is None or len(elements) < below):
+                    keys.append(subset_keys(elements, percent))
                     rows.append(i)
-                    sizes.append(len(elements))
                     held += len(keys[-1])
                 if keys and (held > 500_000 or i == len(ids) - 1):
-                    lengths = [len(k) for k in keys]
-                    key = np.concatenate(keys).view(np.int64)
-                    yield pd.DataFrame({"doc": np.repeat(ids[rows], lengths), "n": np.repeat(sizes, lengths), "key": key})
-                    rows, keys, sizes, held = [], [], [], 0
-            if keys:
-                lengths = [len(k) for k in keys]
-                key = np.concatenate(keys).view(np.int64)
-                yield pd.DataFrame({"doc": np.repeat(ids[rows], lengths), "n": np.repeat(sizes, lengths), "key": key})
+                    doc = np.repeat(ids[rows], [len(k) for k in keys])
+                    yield pd.DataFrame({"doc": doc, "key": np.concatenate(keys).view(np.int64)})
+                    rows, keys, held = [], [], 0
+            if keys:  # the last rows of the batch had no keys
+                doc = np.repeat(ids[rows], [len(k) for k in keys])
+                yield pd.DataFrame({"doc": doc, "key": np.concatenate(keys).view(np.int64)})
 
-    return docs.mapInPandas(keys_of, f"doc {dict(docs.dtypes)['doc']}, n long, key long")
+    return docs.mapInPandas(keys_of, f"doc {dict(docs.dtypes)['doc']}, key long")
 
 
 def heavy_boundary(sets: DataFrame, lists: DataFrame, percent: int) -> int | None:
@@ -186,22 +188,36 @@ def heavy_boundary(sets: DataFrame, lists: DataFrame, percent: int) -> int | Non
     return boundary
 
 
+def _outline(elements: np.ndarray) -> bytes:
+    """How many elements fall into each of 64 parts, up to 255. Two sets differ in at least as many
+    elements as their outlines do, which rules out most pairs without their sets."""
+    counts = np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=64)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets really link."""
-    left = sets.select(F.col("doc").alias("a"), F.col("elements").alias("of_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("elements").alias("of_b"))
 
     @F.pandas_udf("boolean")
-    def linked(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
-        def check(a, b):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            return 100 * shared >= percent * (len(both) - shared)
-
-        return pd.Series([check(a, b) for a, b in zip(of_a, of_b)], dtype=bool)
-
-    return pairs.join(left, "a").join(right, "b").where(linked("of_a", "of_b")).select("a", "b")
+    def possible(n_a: pd.Series, n_b: pd.Series, of_a: pd.Series, of_b: pd.Series) -> pd.Series:
+        a = np.frombuffer(b"".join(of_a), np.uint8).reshape(-1, 64).astype(np.int64)
+        b = np.frombuffer(b"".join(of_b), np.uint8).reshape(-1, 64)
+        most = (n_a + n_b) * (100 - percent) // (100 + percent)
+        return pd.Series(np.abs(a - b).sum(axis=1) <= most.to_numpy())
+
+    outlines = sets.select("doc", "n", "outline").distinct()
+    of_a, of_b = outlines.toDF("a", "n_a", "outline_a"), outlines.toDF("b", "n_b", "outline_b")
+    near = pairs.join(of_a, "a").join(of_b, "b").where(possible("n_a", "n_b", "outline_a", "outline_b"))
+    pairs = materialize(near.select("a", "b"), "possible-pairs")
+    left = sets.select(F.col("doc").alias("a"), F.col("elements").alias("of_a"))
+    right = sets.select(F.col("doc").alias("b"), F.col("elements").alias("of_b"))
+    compared = pairs.join(left, "a").join(right, "b").select(
+        "a",
+        "b",
+        F.size(F.array_intersect("of_a", "of_b")).alias("shared"),
+        (F.size("of_a") + F.size("of_b")).alias("both"),
+    )
+    return compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -213,15 +229,17 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     ignored. ``doc_id`` names a document: different texts under one id are not told apart.
     """
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    described = materialize(_described(texts, words), "set-sizes")
+    described = materialize(_described(texts, words, percent), "set-sizes")
     classes = described.where("n > 0 AND doc IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("doc").alias("first"))
     classes = materialize(classes, "equal-sets")
-    firsts = classes.select(F.col("first").alias("doc"))
-    distinct = texts.join(firsts, "doc", "left_semi")
+    same = ["n", "h1", "h2"]
+    copies = join_small(described.where("n > 0"), classes, same).where("doc <> first").select("doc").distinct()
+    distinct = join_small(texts.where("doc IS NOT NULL"), copies, "doc", "left_anti")
 
-    lists = materialize(_keyed(distinct, words, percent, True, LEAST_HEAVY * percent // 100, None), "inverted-lists")
+    large = join_small(described.where("prefix IS NOT NULL AND doc IS NOT NULL"), copies, "doc", "left_anti")
+    lists = large.select("doc", "n", F.explode("prefix").alias("key"))
     boundary = heavy_boundary(classes, lists, percent)
-    keyed = _keyed(distinct, words, percent, False, 1, boundary).select("doc", "key")
+    keyed = _keyed(distinct, words, percent, boundary)
     # Only keys that several sets share are kept.
     of_key = Window.partitionBy("key")
     shared = keyed.withColumn("least", F.min("doc").over(of_key)).withColumn("most", F.max("doc").over(of_key))
@@ -239,12 +257,21 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     involved = shared.select("doc").union(listed.select("a")).union(listed.select("b")).distinct()
 
-    @F.pandas_udf("binary")
-    def elements(values: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, words).tobytes() for t in values], dtype=object)
+    def elements(batches):
+        for batch in batches:
+            sets = [shingles(t, words) for t in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "doc": batch["doc"],
+                    "n": [len(s) for s in sets],
+                    "outline": [_outline(s) for s in sets],
+                    "elements": [s.view(np.int64) for s in sets],
+                }
+            )
 
-    sets = texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", elements("text").alias("elements"))
-    sets = materialize(sets, "candidate-sets")
+    of_involved = join_small(texts, involved, "doc", "left_semi")
+    schema = f"doc {dict(texts.dtypes)['doc']}, n long, outline binary, elements array<long>"
+    sets = materialize(of_involved.mapInPandas(elements, schema), "candidate-sets")
     n_keyed = shared.count()
 
     links, checked, components, round_number, before = none, none, None, 0, None
@@ -288,7 +315,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     ends = components.select(F.col("node").alias("first"), "component")
     named = classes.join(ends, "first", "left").select("n", "h1", "h2", F.coalesce("component", "first").alias("component"))
     named = materialize(named, "set-components")
-    return described.join(named, ["n", "h1", "h2"], "left").select(
+    return described.drop("prefix").join(named, ["n", "h1", "h2"], "left").select(
         F.col("doc").alias("doc_id"),
         F.col("n").alias("n_shingles"),
         F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),
@@ -300,7 +327,7 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     Of repeated rows of that document all stay; rows without a ``doc_id`` stay too."""
     groups = group_similar(docs, words, percent)
     copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return join_small(docs, copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
