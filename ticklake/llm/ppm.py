@@ -92,7 +92,7 @@ class PartialMatchModel:
         """``tables``: per order from 0, ``branch`` (context and symbol, packed), its count ``n``, and
         the count ``total`` of its context with any symbol."""
         self.levels: list[Level] = []
-        for order, table in enumerate(tables):
+        for order, table in enumerate(t for t in tables if len(t)):
             table = table.sort_values("branch")
             pairs, n = table["branch"].to_numpy(np.uint64), table["n"].to_numpy(np.float64)
             contexts, first, of = np.unique(pairs >> np.uint64(8), return_index=True, return_inverse=True)
@@ -111,6 +111,8 @@ class PartialMatchModel:
         # The most frequent branches of the longest contexts get a slot each; others are looked up.
         self.slot_keys = np.full(1 << SLOT_BITS, np.uint64(2**64 - 1))
         self.slot_values = np.zeros(1 << SLOT_BITS, np.float32)
+        if not self.levels:
+            return
         top = self.levels[-1]
         by_count = np.argsort(top.counts, kind="stable")
         slots = self._slots(top.pairs[by_count])
