@@ -1,4 +1,4 @@
-"""Size-checked broadcasts and code filters take their fallback beyond their limits."""
+"""Size-checked broadcasts and code filters keep what a join needs."""
 
 import contextlib
 import io
@@ -29,10 +29,9 @@ def test_bounded_broadcast_respects_its_limit(spark):
     assert under.count() == over.count() == 100
 
 
-def test_restrict_to_codes_filters_only_short_lists(spark, monkeypatch):
+def test_restrict_to_codes_keeps_the_range_of_wanted_codes(spark):
     large = spark.createDataFrame([(s, i) for i, s in enumerate("ABCDEFGH")], "symbol string, v long")
     wanted = spark.createDataFrame([("B",), ("D",), (None,)], "symbol string")
     kept = joins.restrict_to_codes(large, wanted)
-    assert sorted(r["symbol"] for r in kept.collect()) == ["B", "D"]
-    monkeypatch.setattr(joins, "PUSHDOWN_CODE_LIMIT", 1)
-    assert joins.restrict_to_codes(large, wanted).count() == 8
+    assert sorted(r["symbol"] for r in kept.collect()) == ["B", "C", "D"]
+    assert joins.restrict_to_codes(large, wanted.where("symbol IS NULL")).count() == 0

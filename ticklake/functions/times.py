@@ -1,7 +1,7 @@
 """Time-zone conversions between database wall clock and stored UTC.
 
-Incoming times and load bounds are naive wall-clock values in the database zone ``db_tz``.
-They are stored as naive UTC. ``convert_timezone`` on ``TIMESTAMP_NTZ`` values never consults
+Incoming times and load bounds are naive wall-clock values in the database zone ``db_tz``, or zoned
+ones, which keep their instant. They are stored as naive UTC. ``convert_timezone`` on ``TIMESTAMP_NTZ`` values never consults
 the session time zone, so results are the same whatever zone the session runs in. A wall time in
 a skipped daylight-saving hour moves forward by the gap; one in a repeated hour takes the earlier
 instant.
@@ -11,6 +11,8 @@ All conversions are column expressions, so they stay inside whole-stage code gen
 
 from __future__ import annotations
 
+from datetime import timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def to_utc(c: Column | str, db_tz: str) -> Column:
     return F.convert_timezone(F.lit(db_tz), F.lit("UTC"), c)
 
 
+def instant_to_utc(c: Column | str) -> Column:
+    """A ``TIMESTAMP`` (an instant) to naive UTC, whatever zone the session runs in."""
+    seconds = (F.unix_micros(_as_column(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def from_utc(c: Column | str, db_tz: str) -> Column:
     """Naive UTC to wall clock in ``db_tz``. Nulls stay null."""
     c = _as_column(c).cast("timestamp_ntz")
@@ -50,13 +58,13 @@ def partition_of(c: Column | str, unit: str) -> Column:
 def utc_literal(value, db_tz: str) -> Column:
     """A range bound given as wall clock in ``db_tz``, as a UTC ``TIMESTAMP_NTZ`` literal.
 
-    Accepts a naive ``datetime`` or an ISO string. The value goes in as a string so that the
+    Accepts a naive ``datetime``, an aware one, which keeps its instant, or a naive ISO string. The value goes in as a string so that the
     session time zone cannot shift it; the conversion then folds to a constant and the
     comparison reaches the Parquet scan.
     """
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
-        raise ValueError("range bounds must be naive wall-clock times in the database zone")
+        value, db_tz = value.astimezone(timezone.utc).replace(tzinfo=None), "UTC"
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return to_utc(F.lit(text).cast("timestamp_ntz"), db_tz)

@@ -38,20 +38,12 @@ def join_small(
     return large.join(bounded_broadcast(small, row_limit), on, how)
 
 
-# Most distinct codes turned into a scan filter; each becomes a value in an IN list.
-PUSHDOWN_CODE_LIMIT = 10_000
-
-
 def restrict_to_codes(large: DataFrame, wanted: DataFrame, column: str = "symbol") -> DataFrame:
-    """``large`` filtered to the values of ``column`` that occur in ``wanted``, when there are
-    at most ``PUSHDOWN_CODE_LIMIT`` of them; otherwise unchanged.
+    """``large`` limited to values of ``column`` between the smallest and the largest in ``wanted``.
 
-    A join on codes cannot skip any Parquet data, but an ``IN`` filter reaches the scan. Store
-    files are sorted by code within each partition, so row-group statistics then skip the
-    other instruments. The join that follows still decides which rows match.
+    A join on codes cannot skip any Parquet data, but a range filter reaches the scan, at any number
+    of codes. Store files are sorted by code within each partition, so row-group statistics then
+    skip the instruments outside it. The join that follows still decides which rows match.
     """
-    codes = wanted.select(column).where(F.col(column).isNotNull()).distinct().limit(PUSHDOWN_CODE_LIMIT + 1)
-    values = [r[0] for r in codes.collect()]
-    if len(values) > PUSHDOWN_CODE_LIMIT:
-        return large
-    return large.where(F.col(column).isin(values))
+    least, most = wanted.agg(F.min(column), F.max(column)).first()
+    return large.where(F.lit(False) if least is None else F.col(column).between(least, most))

@@ -1,6 +1,7 @@
 """Jobs that change a store on disk: save, delete and replay.
 
-Each job reads the store fresh, works out the partitions it must rewrite, and replaces only those
+Each job first finishes any rewrite that stopped midway, since finishing it later would undo newer
+rows. It then reads the store fresh, works out the partitions it must rewrite, and replaces only those
 (see :mod:`ticklake.sources.store`). Intermediate results that feed more than one step are
 written once as tables in the shared folder, so they are computed once and survive a lost
 executor.
@@ -10,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake.functions.times import partition_of
 from ticklake.operators.batches import missing_code, prepared_arrivals
 from ticklake.operators.delete import apply_deletes, delete_counts, flagged_partitions, replayed_store
 from ticklake.operators.upsert import PRIORITY, latest_per_key, merge_rows
-from ticklake.sources.store import read_store, rewrite_partitions, tasks_for, write_new_store
+from ticklake.sources.store import read_store, recover, rewrite_partitions, tasks_for, write_new_store
 from ticklake.tables import PART, TableSpec
 from ticklake.workspace import materialize
 
@@ -26,14 +28,20 @@ def _parts(df: DataFrame) -> list:
 
 
 def conform(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Incoming records cast to the arrival schema. ``localtime`` may be left out, and a frame
-    without ``batch_id`` is one batch."""
+    """Incoming records cast to the arrival schema; zoned times stay zoned, to keep their instant.
+
+    ``localtime`` may be left out, and a frame without ``batch_id`` is one batch. Without ``seq``, the
+    record with the largest values wins among those of one key, so every run gives the same store.
+    """
+    given = {f.name: f.dataType for f in records.schema.fields}
     cols = []
     for field in spec.arrival_schema.fields:
-        if field.name in records.columns:
+        if field.name in spec.times and isinstance(given.get(field.name), T.TimestampType):
+            cols.append(F.col(field.name))
+        elif field.name in records.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in spec.optional_times or field.name in ("gateway_name", "batch_id"):
-            default = F.lit(0) if field.name == "batch_id" else F.lit(None)
+        elif field.name in spec.optional_times or field.name in ("gateway_name", "batch_id", "seq"):
+            default = F.lit(0) if field.name in ("batch_id", "seq") else F.lit(None)
             cols.append(default.cast(field.dataType).alias(field.name))
         else:
             raise ValueError(f"incoming {spec.name} records lack column {field.name!r}")
@@ -52,6 +60,7 @@ def save_into(spark: SparkSession, path: str, spec: TableSpec, arrivals: DataFra
     Batches with a missing code are skipped whole. Returns the number of partitions rewritten;
     0 means nothing was written.
     """
+    recover(spark, path, spec)
     winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
     parts = _parts(winners)
     if not parts:
@@ -70,6 +79,7 @@ def delete_from(
 
     Only partitions holding a flagged row are rewritten; when nothing is flagged, nothing is.
     """
+    recover(spark, path, spec)
     stored = read_store(spark, path, spec)
     delete_counts(stored, deletes, spec).write.parquet(result_path)
     parts = _parts(flagged_partitions(stored, deletes, spec))
@@ -94,6 +104,7 @@ def replay_into(
     position ``d`` runs after every save batch with ``batch_id <= d``. Returns the number of
     partitions rewritten.
     """
+    recover(spark, path, spec)
     winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
     stored = read_store(spark, path, spec)
     touched = winners.select(PART).unionByName(flagged_partitions(stored, deletes, spec))
@@ -106,7 +117,9 @@ def replay_into(
     return len(parts)
 
 
-def write_store_copy(given: DataFrame, path: str, spec: TableSpec, dedupe: bool = True) -> None:
+def write_store_copy(
+    given: DataFrame, path: str, spec: TableSpec, dedupe: bool = True, mode: str = "errorifexists"
+) -> None:
     """Write a store handed over as one table (stored columns, UTC) into the partitioned layout.
 
     With ``dedupe``, copies of one key collapse to one row; copies are identical, so any one
@@ -115,4 +128,4 @@ def write_store_copy(given: DataFrame, path: str, spec: TableSpec, dedupe: bool
     rows = given.withColumn(PART, partition_of("datetime", spec.unit))
     if dedupe:
         rows = rows.withColumn(PRIORITY, F.lit(0))
-    write_new_store(rows, path, spec, tasks_for(given))
+    write_new_store(rows, path, spec, tasks_for(given), mode)

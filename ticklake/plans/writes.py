@@ -35,12 +35,13 @@ def stored_copy(spark: SparkSession, folder: str, spec: TableSpec, label: str, d
 
 
 def create_market_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create both stores if missing, twice over, on top of the handed-over ones, and count
-    what each holds afterwards. Creating never changes an existing store."""
+    """Create both stores, fill them with the handed-over rows, create them again, and count what
+    each holds. Creating makes a missing store and never changes an existing one."""
     counts = []
     for spec in (BAR, TICK):
-        path = stored_copy(spark, folder, spec, f"create-{spec.name}", dedupe=False)
+        path = f"{run_folder(spark, f'create-{spec.name}')}/{spec.name}s"
         create_store(spark, path, spec)
+        write_store_copy(read_given_store(spark, folder, spec), path, spec, dedupe=False, mode="append")
         create_store(spark, path, spec)
         counts.append(
             read_store(spark, path, spec)
@@ -120,7 +121,8 @@ def export_live(spark: SparkSession, folder: str, spec: TableSpec, db_tz: str) -
     records = export_records(given_store(spark, folder, spec), spec, db_tz)
     order = [PART, *spec.series, "datetime_utc"]
     records.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(PART).parquet(path)
-    return spark.read.parquet(path).drop(PART)
+    # With the schema given, an export without any live row reads back as an empty table.
+    return spark.read.schema(records.schema).parquet(path).drop(PART)
 
 
 def export_live_bars(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:

@@ -26,6 +26,7 @@ repeated if a new rewrite was staged or published meanwhile.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
@@ -106,9 +107,12 @@ def laid_out(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> Data
     return ranged.sortWithinPartitions(*order).select(*spec.columns, PART)
 
 
-def write_new_store(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> None:
-    """Write ``rows`` (stored columns plus ``part``) as a new store at ``path``."""
-    laid_out(rows, spec, tasks).write.mode("errorifexists").partitionBy(PART).parquet(path)
+def write_new_store(
+    rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write ``rows`` (stored columns plus ``part``) as a new store at ``path``; with ``mode`` set to
+    ``append``, into an empty one."""
+    laid_out(rows, spec, tasks).write.mode(mode).partitionBy(PART).parquet(path)
 
 
 def _journal(spark: SparkSession, path: str, run: str, state: str, staging: str) -> None:
@@ -189,15 +193,17 @@ def current_view(spark: SparkSession, path: str, spec: TableSpec, lines: tuple)
 
 
 def consistent_read(
-    spark: SparkSession, path: str, spec: TableSpec, query, attempts: int = 20
+    spark: SparkSession, path: str, spec: TableSpec, query, deadline: float | None = None
 ) -> DataFrame:
     """``query`` applied to one consistent state of the store, even while a writer works.
 
     ``query`` maps the store (stored columns plus ``part``) to a result, which is written once
     to the shared folder; keep it small, such as an overview or a load. The read is repeated
-    when a rewrite was staged or published while it ran, or when a file it listed was replaced.
+    when a rewrite was staged or published while it ran, or when a file it listed was replaced, until
+    it succeeds or, with a ``deadline`` in seconds, that time has passed.
     """
-    for _ in range(attempts):
+    started = time.monotonic()
+    while deadline is None or time.monotonic() - started <= deadline:
         before = journal_lines(spark, path)
         try:
             result = materialize(query(current_view(spark, path, spec, before)), "consistent-read")
@@ -207,7 +213,7 @@ def consistent_read(
             continue
         if journal_lines(spark, path) == before:
             return result
-    raise RuntimeError(f"the store at {path} kept changing; no consistent read in {attempts} attempts")
+    raise RuntimeError(f"the store at {path} kept changing; no consistent read in {deadline} seconds")
 
 
 def recover(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
