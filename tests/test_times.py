@@ -45,5 +45,6 @@ def test_from_utc_and_partitions(spark):
     assert row["none"] is None
     assert row["month"] == dt.date(2024, 1, 1)
     assert row["day"] == dt.date(2024, 1, 31)
-    with pytest.raises(ValueError):
-        utc_literal(D(2024, 1, 1, tzinfo=dt.timezone.utc), "UTC")
+    aware = D(2024, 1, 1, 8, tzinfo=dt.timezone(dt.timedelta(hours=8)))
+    bound = spark.range(1).select(utc_literal(aware, "America/New_York").alias("t")).first()["t"]
+    assert bound == D(2024, 1, 1)
