@@ -1,4 +1,4 @@
-"""Pieces shared by the corpus operations: table readers, ASCII lower-casing, column handling."""
+"""Pieces shared by the corpus operations: a table reader and ASCII lower-casing."""
 
 from __future__ import annotations
 
@@ -20,12 +20,3 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def with_text(docs: DataFrame, text: Column, **more: Column) -> list[Column]:
-    """The columns of ``docs`` with ``text`` replaced and ``n_chars``, where present, recounted.
-
-    ``more`` adds columns; one that ``docs`` already has is replaced.
-    """
-    new = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {}) | more
-    return [F.col(f"`{c}`") for c in docs.columns if c not in new] + [v.alias(k) for k, v in new.items()]
