@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticklake.llm.common import read_corpus
+from ticklake.workspace import materialize
 
 # Splits a text into the pieces that byte-pair merging works on, as the vocabulary expects.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,6 +64,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     limit; ``cut_tokens``, the rest. Between two limits ``kept_tokens`` grows by
     ``documents_cut`` per token, so other limits follow exactly. An empty histogram gives no rows.
     """
+    # Read twice below; written once, so that no text is encoded twice.
+    histogram = materialize(histogram, "token-lengths")
     h = histogram.withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
         "block", F.floor(F.col("length") / BLOCK)
     )
