@@ -31,6 +31,9 @@ PER_GRADE = 2_000
 # Occurrences a feature needs in the sample to get a weight, and the penalty on weights.
 LEAST_HOLDERS, SMOOTHING, RIDGE = 10, 5.0, 1.0
 
+# Features of the sample that the fit multiplies at once.
+ENTRIES_AT_ONCE = 1 << 20
+
 # Distinct words whose features a task remembers; a full memory is emptied and filled anew.
 REMEMBERED_WORDS = 300_000
 
@@ -83,19 +86,34 @@ def fit_grades(
     top = int(grades.max(initial=0))
     if len(np.unique(grades)) < 2:
         return GradeModel(np.zeros(FEATURES, np.float32), [-35.0])
-    used, index, holders = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    ids = np.concatenate(features)
     sizes = np.array([len(f) for f in features])
-    starts = np.r_[0, np.cumsum(sizes)[:-1]]
-    values = np.repeat(word_weights, sizes)
-    values[starts + sizes - 1] = 1.0
-    row = np.repeat(np.arange(len(sizes)), sizes)
+    values = np.repeat(word_weights.astype(np.float32), sizes)
+    values[np.cumsum(sizes) - 1] = 1.0
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     # Features count by how differently the grades use them, smoothed so that a feature of a few
     # documents, or one that all grades share, teaches the model little.
-    used_by = np.stack([np.bincount(index[grades[row] == g], minlength=len(used)) for g in range(top + 1)])
+    used_by = np.stack([np.bincount(ids[grades[row] == g], minlength=FEATURES) for g in range(top + 1)])
     rate = np.log((used_by + SMOOTHING) / (np.bincount(grades, minlength=top + 1)[:, None] + 2 * SMOOTHING))
     contrast = rate.max(axis=0) - rate.min(axis=0)
-    contrast[holders < LEAST_HOLDERS] = 0.0
-    values *= contrast[index]
+    contrast[used_by.sum(axis=0) < LEAST_HOLDERS] = 0.0
+    # Features without contrast get no weight, so they are left out before the fit.
+    used = np.flatnonzero(contrast)
+    contrast = contrast[used]
+    place = np.full(FEATURES, -1, np.int32)
+    place[used] = np.arange(len(used))
+    index = place[ids]
+    counts = index >= 0
+    index, row, values = index[counts], row[counts], values[counts]
+    values *= contrast.astype(np.float32)[index]
+    blocks = [slice(i, i + ENTRIES_AT_ONCE) for i in range(0, len(index), ENTRIES_AT_ONCE)]
+
+    def summed(to: np.ndarray, size: int, factor: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Sums of ``values`` times ``factor[of]`` by ``to``, in blocks that bound the memory."""
+        total = np.zeros(size)
+        for b in blocks:
+            total += np.bincount(to[b], values[b] * factor[of[b]], size)
+        return total
 
     weights = np.zeros(len(used))
     shares = np.cumsum(np.bincount(grades, minlength=top + 1))[:-1] / len(grades)
@@ -109,7 +127,7 @@ def fit_grades(
     rates = (0.3, 0.05)
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.r_[cuts[0], np.exp(cuts[1:])])
-        score = np.add.reduceat(values * weights[index], starts)
+        score = summed(row, len(sizes), weights, index)
         below = _sigmoid(np.r_[thresholds, np.inf][grades] - score)
         under = np.where(grades > 0, _sigmoid(np.r_[-np.inf, thresholds][grades] - score), 0.0)
         chance = np.maximum(below - under, 1e-9)
@@ -124,7 +142,7 @@ def fit_grades(
         ) / len(grades)
         later = np.cumsum(by_threshold[::-1])[::-1]
         slopes = [
-            np.bincount(index, values * by_score[row], len(used)) + ridge * weights / len(grades),
+            summed(index, len(used), by_score, row) + ridge * weights / len(grades),
             np.r_[later[0], later[1:] * np.exp(cuts[1:])],
         ]
         for p, slope, (mean, square), rate in zip(parameters, slopes, moments, rates):
@@ -158,16 +176,17 @@ def train(docs: DataFrame, ratings: DataFrame, per_grade: int = PER_GRADE) -> Gr
                 {
                     "doc_id": batch["doc_id"],
                     "grade": batch["grade"],
-                    "features": [np.array(ids, np.int32) for ids, _ in found],
+                    "features": [np.array(ids, np.int32).tobytes() for ids, _ in found],
                     "word_weight": [w for _, w in found],
                 }
             )
 
     # The sample is at most ``per_grade`` ids per grade, which bounds its broadcast.
     rated = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    schema = f"doc_id {dict(rated.dtypes)['doc_id']}, grade int, features array<int>, word_weight double"
+    schema = f"doc_id {dict(rated.dtypes)['doc_id']}, grade int, features binary, word_weight double"
     rows = rated.mapInPandas(hashed, schema).toPandas().sort_values("doc_id", kind="stable")
-    return fit_grades(list(rows["features"]), rows["word_weight"].to_numpy(), rows["grade"].to_numpy())
+    features = [np.frombuffer(f, np.int32) for f in rows["features"]]
+    return fit_grades(features, rows["word_weight"].to_numpy(), rows["grade"].to_numpy())
 
 
 def score_column(spark: SparkSession, text: Column, model: GradeModel) -> Column:
