@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,8 +44,9 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 def _word_features(word: str) -> tuple[int, int, int]:
     """Hashed features of one word: its letters in lower case, their first five (words built on
     one stem share them), and the shape left when letters are taken out, with a mark for capitals."""
-    letters = "".join(_LETTERS.findall(word)).lower()
-    shape = _LETTERS.sub("a", word) + ("A" if len(word) > 3 and word.isupper() else "")
+    plain = word.isalpha()
+    letters = (word if plain else "".join(_LETTERS.findall(word))).lower()
+    shape = ("a" if plain else _LETTERS.sub("a", word)) + ("A" if len(word) > 3 and word.isupper() else "")
     return tuple(zlib.crc32(x.encode("utf-8", "replace")) % FEATURES for x in (letters, "^" + letters[:5], "#" + shape))
 
 
@@ -189,25 +191,29 @@ def train(docs: DataFrame, ratings: DataFrame, per_grade: int = PER_GRADE) -> Gr
     return fit_grades(features, rows["word_weight"].to_numpy(), rows["grade"].to_numpy())
 
 
+def text_score(text: str | None, weights: np.ndarray, known: dict[str, float]) -> float:
+    """The score of one text. ``known`` holds the summed weights of words met before, and is filled."""
+    words = (text or "").split()
+    distinct = set(words)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    new = list(distinct - known.keys())
+    if new:
+        ids = np.array([_word_features(word) for word in new])
+        known.update(zip(new, weights[ids].sum(axis=1).tolist()))
+    layout = float(weights[_layout_feature(len(words), len(distinct))])
+    return sum(map(known.__getitem__, distinct)) / max(1.0, len(distinct)) ** 0.5 + layout
+
+
 def score_column(spark: SparkSession, text: Column, model: GradeModel) -> Column:
     """The model's score of each text."""
     shared = spark.sparkContext.broadcast(model.weights)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        weights = shared.value
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
-        out = []
-        for text in texts:
-            words = (text or "").split()
-            distinct = set(words)
-            if len(known) > REMEMBERED_WORDS:
-                known = {}
-            for word in distinct - known.keys():
-                known[word] = float(weights[list(_word_features(word))].sum())
-            layout = float(weights[_layout_feature(len(words), len(distinct))])
-            out.append(sum(map(known.__getitem__, distinct)) / max(1.0, len(distinct)) ** 0.5 + layout)
-        return pd.Series(out, dtype="float64")
+        for texts in batches:
+            yield pd.Series([text_score(text, shared.value, known) for text in texts], dtype="float64")
 
     return score(text)
 
