@@ -197,7 +197,7 @@ def text_score(text: str | None, weights: np.ndarray, known: dict[str, float]) -
     distinct = set(words)
     if len(known) > REMEMBERED_WORDS:
         known.clear()
-    new = list(distinct - known.keys())
+    new = [word for word in distinct if word not in known]
     if new:
         ids = np.array([_word_features(word) for word in new])
         known.update(zip(new, weights[ids].sum(axis=1).tolist()))
