@@ -215,7 +215,8 @@ def score_column(spark: SparkSession, text: Column, model: GradeModel) -> Column
         for texts in batches:
             yield pd.Series([text_score(text, shared.value, known) for text in texts], dtype="float64")
 
-    return score(text)
+    # So marked, a filter on the score does not compute it a second time.
+    return score.asNondeterministic()(text)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
