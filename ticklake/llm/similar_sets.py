@@ -35,7 +35,7 @@ from pyspark.sql.window import Window
 
 from ticklake.llm.common import read_corpus
 from ticklake.llm.components import connected_components
-from ticklake.operators.joins import join_small
+from ticklake.operators.joins import bounded_broadcast, join_small
 from ticklake.workspace import materialize
 
 # Sets of at least this size may be handled by inverted lists, if their cost allows.
@@ -195,8 +195,12 @@ def _outline(elements: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets really link."""
+def _links(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets really link.
+
+    What travels is the text: its blocks compress well in a shuffle, while hashes don't at all. Both
+    texts are dealt by the pair, so a document with many partners fills no single task.
+    """
 
     @F.pandas_udf("boolean")
     def possible(n_a: pd.Series, n_b: pd.Series, of_a: pd.Series, of_b: pd.Series) -> pd.Series:
@@ -205,19 +209,22 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         most = (n_a + n_b) * (100 - percent) // (100 + percent)
         return pd.Series(np.abs(a - b).sum(axis=1) <= most.to_numpy())
 
-    outlines = sets.select("doc", "n", "outline").distinct()
+    @F.pandas_udf("boolean")
+    def similar(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
+        def link(a: str, b: str) -> bool:
+            a, b = shingles(a, words), shingles(b, words)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+        return pd.Series([link(a, b) for a, b in zip(of_a, of_b, strict=True)], dtype=bool)
+
     of_a, of_b = outlines.toDF("a", "n_a", "outline_a"), outlines.toDF("b", "n_b", "outline_b")
     near = pairs.join(of_a, "a").join(of_b, "b").where(possible("n_a", "n_b", "outline_a", "outline_b"))
-    pairs = materialize(near.select("a", "b"), "possible-pairs")
-    left = sets.select(F.col("doc").alias("a"), F.col("elements").alias("of_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("elements").alias("of_b"))
-    compared = pairs.join(left, "a").join(right, "b").select(
-        "a",
-        "b",
-        F.size(F.array_intersect("of_a", "of_b")).alias("shared"),
-        (F.size("of_a") + F.size("of_b")).alias("both"),
-    )
-    return compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
+    near = bounded_broadcast(near.select("a", "b"))
+    # Repeated rows of a document are combined before the shuffle.
+    left = texts.toDF("a", "text").join(near, "a").groupBy("a", "b").agg(F.first("text").alias("of_a"))
+    right = texts.toDF("b", "text").join(near, "b").groupBy("a", "b").agg(F.first("text").alias("of_b"))
+    return left.join(right, ["a", "b"]).where(similar("of_a", "of_b")).select("a", "b")
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -257,21 +264,14 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     involved = shared.select("doc").union(listed.select("a")).union(listed.select("b")).distinct()
 
-    def elements(batches):
+    def outline(batches):
         for batch in batches:
             sets = [shingles(t, words) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc": batch["doc"],
-                    "n": [len(s) for s in sets],
-                    "outline": [_outline(s) for s in sets],
-                    "elements": [s.view(np.int64) for s in sets],
-                }
-            )
+            yield pd.DataFrame({"doc": batch["doc"], "n": [len(s) for s in sets], "outline": [_outline(s) for s in sets]})
 
     of_involved = join_small(texts, involved, "doc", "left_semi")
-    schema = f"doc {dict(texts.dtypes)['doc']}, n long, outline binary, elements array<long>"
-    sets = materialize(of_involved.mapInPandas(elements, schema), "candidate-sets")
+    schema = f"doc {dict(texts.dtypes)['doc']}, n long, outline binary"
+    outlines = materialize(of_involved.mapInPandas(outline, schema).distinct(), "outlines")
     n_keyed = shared.count()
 
     links, checked, components, round_number, before = none, none, None, 0, None
@@ -305,7 +305,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             best = counted.groupBy("doc").agg(F.max_by("pivot", F.struct("m", "pivot")).alias("pivot"))
             pairs = best.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
         pairs = materialize(pairs.distinct().join(checked, ["a", "b"], "left_anti"), "candidate-pairs")
-        links = materialize(links.union(_links(pairs, sets, percent)), "similar-pairs")
+        links = materialize(links.union(_links(pairs, outlines, texts, words, percent)), "similar-pairs")
         checked = checked.union(pairs)
         components = connected_components(links)
         if last:
