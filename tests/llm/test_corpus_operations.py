@@ -219,11 +219,25 @@ def test_leaks_with_other_values_are_found(spark):
     texts = [None, "", f"Before. {QUESTION}! After.", f"x {other} y", f"x {mixed} y", "a clean text of no interest " * 9]
     benchmark = spark.createDataFrame([(1, QUESTION), (2, None), (3, "too short")], "item_id long, text string")
     docs = documents(spark, texts)
-    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == {(2, 1), (3, 1)}
-    assert {r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()} == {0, 1, 4, 5}
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == {(2, 1), (3, 1), (4, 1)}
+    assert {r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()} == {0, 1, 5}
     assert leaks.without_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_equal_values_may_be_replaced_by_different_ones(spark):
+    question = "how long will it last if 2 apples rot every 2 days and nobody eats any"
+    names = "then Anna told Anna that it was over"
+    benchmark = spark.createDataFrame([(1, question), (2, names)], "item_id long, text string")
+    texts = [
+        question.replace("2", "5", 1).replace("2", "7"),
+        names.replace("Anna", "Bob", 1),
+        names.replace("Anna", "Bob"),
+        names.replace("Anna", "Bob", 1).replace("Anna", "Carl"),
+    ]
+    found = {(r.doc_id, r.item_id, r.share) for r in leaks.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0)}
+
+
 def test_next_byte_probabilities_sum_to_one(spark):
     model = ppm.train_model(documents(spark, ["abracadabra", "abrac", "cadabra", None]))
     for context in (b"abra", b"\xff\xff\xff\xff", b"zzzz", b"dabr", b"xxca"):

@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, capitalised words and units of measure become typed
 placeholders, and punctuation is dropped. Windows of ``WINDOW`` template words of every benchmark
 item are joined by hash with the windows of every document. A match alone could be chance where
-placeholders stand, so each alignment of a document with an item must be consistent: a value that
-fills several places of the item must be replaced by one value in all of them.
+placeholders stand, so each window must be consistent: where a name or unit that fills several of
+its places is replaced, it must be by one value. Places that keep their value always fit, and equal
+numbers may count different things, so each may get a value of its own.
 
 Everything runs as DataFrame expressions. Windows leave the scan as hashes, and only those that
 occur in the benchmark go further; texts are read a second time for matching documents only.
@@ -58,13 +59,28 @@ def _windows(template: Column) -> Column:
     return F.flatten(F.transform(F.array(hashes), over))
 
 
+def _consistent(at: Column) -> Column:
+    """Whether each name and unit of the item's window at ``at`` has at most one other value in the
+    document's window. Reads the columns ``item_template``, ``item_words``, ``doc_words`` and ``shift``."""
+
+    def replaced(i):
+        kind = F.get("item_template", i)
+        return kind.startswith("<") & ~kind.startswith("<number>") & (F.get("item_words", i) != F.get("doc_words", i + F.col("shift")))
+
+    values = F.transform(
+        F.filter(F.sequence(at, at + WINDOW - 1), replaced),
+        lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc")),
+    )
+    return F.size(F.array_distinct(values)) == F.size(F.array_distinct(values.getField("item")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25) -> DataFrame:
     """Pairs of a document and a benchmark item found in it: ``doc_id``, ``version`` (a hash of the
     text, to tell rows that share an id apart), ``item_id`` and ``share`` of the item's windows found.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. A pair is returned when at least ``least_share`` of the item's windows are found in
-    consistent alignments. Null texts are empty and match nothing, nor do items with fewer than
+    ignored. A pair is returned when at least ``least_share`` of the item's windows are found with
+    consistent values. Null texts are empty and match nothing, nor do items with fewer than
     ``WINDOW`` words or with too few plain words in every window. Repeated rows give one pair.
     """
     body = F.coalesce(F.col("text"), F.lit(""))
@@ -95,15 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
     renamed = hits.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
     checked = join_small(texts, renamed, same_row).withColumn("doc_words", _split(F.col("words")))
-    # Places of the item that lie in a found window and hold a placeholder, with both texts' values.
-    covered = F.array_distinct(F.flatten(F.transform("found", lambda at: F.sequence(at, at + WINDOW - 1))))
-    slots = F.filter(covered, lambda i: F.get("item_template", i).startswith("<"))
-    values = F.transform(
-        slots,
-        lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc")),
-    )
-    checked = checked.withColumn("values", F.array_distinct(values))
-    consistent = checked.where(F.size("values") == F.size(F.array_distinct("values.item")))
+    consistent = checked.withColumn("found", F.filter("found", _consistent)).where(F.size("found") > 0)
     share = F.size(F.array_distinct(F.flatten(F.collect_list("found"))))
     pairs = consistent.groupBy("doc_id", "version", "item_id", "item_version").agg(share.alias("n_found"))
     return (
