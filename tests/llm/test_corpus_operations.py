@@ -238,6 +238,24 @@ def test_equal_values_may_be_replaced_by_different_ones(spark):
     assert found == {(0, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0)}
 
 
+def test_long_short_and_placeholder_items_are_found(spark):
+    rng = random.Random(11)
+    long = [f"{w}x" for w in words(rng, 400).split()]
+    title = "The Old Man And The Sea By Ernest Hemingway"
+    items = [(1, " ".join(long)), (2, "What is 12 + 7?"), (3, title), (4, "")]
+    texts = [
+        "before " + " ".join(long[200:213]) + " after",
+        "before " + " ".join(long[200:210]) + " after",
+        "Now: what is more, What is 12 + 7? It is 19.",
+        "What is 12 + 8?",
+        f"They read {title}, twice.",
+        "A Big Dog And The Cat By Some Person",
+        None,
+    ]
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2), (4, 3)}
+
+
 def test_next_byte_probabilities_sum_to_one(spark):
     model = ppm.train_model(documents(spark, ["abracadabra", "abrac", "cadabra", None]))
     for context in (b"abra", b"\xff\xff\xff\xff", b"zzzz", b"dabr", b"xxca"):

@@ -5,7 +5,11 @@ placeholders, and punctuation is dropped. Windows of ``WINDOW`` template words o
 item are joined by hash with the windows of every document. A match alone could be chance where
 placeholders stand, so each window must be consistent: where a name or unit that fills several of
 its places is replaced, it must be by one value. Places that keep their value always fit, and equal
-numbers may count different things, so each may get a value of its own.
+numbers may count different things, so each may get a value of its own. Windows with too few plain
+words to be told from chance are searched word for word, and so are items shorter than a window.
+
+An item counts as found by the share of its windows, or by a run of ``RUN`` words in a row, so that
+a long item is also found by a passage that is a small part of it.
 
 Everything runs as DataFrame expressions. Windows leave the scan as hashes, and only those that
 occur in the benchmark go further; texts are read a second time for matching documents only.
@@ -23,6 +27,9 @@ from ticklake.workspace import materialize
 # Words in a window, and how many of them must be plain words rather than placeholders.
 WINDOW, LEAST_PLAIN = 8, 5
 
+# Words in a row that show a copy, however long the item is.
+RUN = 13
+
 # Units of measure that may follow a number.
 UNITS = (
     "mm cm m km in ft yd mi g mg kg t lb oz ml cl l gal s sec min h hr hours minutes seconds days weeks months years "
@@ -46,17 +53,63 @@ def _split(words: Column) -> Column:
     return F.split(words, r"\s+")
 
 
-def _windows(template: Column) -> Column:
-    """A hash per window of ``WINDOW`` words, in order; empty for shorter texts. The word hashes are
-    bound as a lambda variable, so they are computed once per text."""
+def _windows(words: Column) -> Column:
+    """A hash per window of ``WINDOW`` words, in order; empty for shorter texts. Windows with at least
+    ``LEAST_PLAIN`` plain words are hashed as templates, others as they stand. The word hashes are
+    bound as lambda variables, so they are computed once per text."""
+
+    def over(hashed):
+        template, literal, plain = (hashed.getField(name) for name in ("template", "literal", "plain"))
+
+        def window(i):
+            def hash_of(hashes):
+                return F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])
+
+            n_plain = sum((F.get(plain, i + k) for k in range(1, WINDOW)), F.get(plain, i))
+            return F.when(n_plain >= LEAST_PLAIN, hash_of(template)).otherwise(hash_of(literal))
+
+        return F.transform(_places(F.size(template), WINDOW), window)
+
+    kinds = _split(_template(words))
+    hashed = F.struct(
+        F.transform(kinds, lambda w: F.xxhash64(w)).alias("template"),
+        F.transform(_split(words), lambda w: F.xxhash64(w)).alias("literal"),
+        F.transform(kinds, lambda w: (~w.startswith("<")).cast("int")).alias("plain"),
+    )
+    return F.flatten(F.transform(F.array(hashed), over))
+
+
+def _places(size: Column, length: int) -> Column:
+    """Where runs of ``length`` words start in a text of ``size`` words."""
+    return F.when(size >= length, F.sequence(F.lit(0), size - length)).otherwise(F.array().cast("array<int>"))
+
+
+def _template_places() -> Column:
+    """Where the windows of ``item_template`` start that are searched as templates."""
 
-    def over(hashes):
-        last = F.size(hashes) - WINDOW
-        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
+    def is_template(i):
+        return F.size(F.filter(F.slice("item_template", i + 1, WINDOW), lambda w: ~w.startswith("<"))) >= LEAST_PLAIN
 
-    hashes = F.transform(_split(template), lambda w: F.xxhash64(w))
-    return F.flatten(F.transform(F.array(hashes), over))
+    return F.filter(_places(F.size("item_template"), WINDOW), is_template)
+
+
+def _short_items_found(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of ``texts`` that hold all words of an item shorter than a window, in a row."""
+    short = items.where((F.size("item_words") < WINDOW) & (F.get("item_words", F.lit(0)) != ""))
+    short = materialize(
+        short.select("item_id", F.size("item_words").alias("length"), F.xxhash64("item_words").alias("run")).distinct(),
+        "benchmark-short-items",
+    )
+    lengths = [row["length"] for row in short.select("length").distinct().collect()]
+    words = texts.select("doc_id", "version", _split(F.col("words")).alias("words"))
+
+    def runs(length):
+        return F.transform(_places(F.size("words"), length), lambda i: F.xxhash64(F.slice("words", i + 1, length)))
+
+    every = F.flatten(F.array(F.array().cast("array<bigint>"), *[runs(n) for n in lengths]))
+    held = words.select("doc_id", "version", F.explode(F.array_distinct(every)).alias("run"))
+    found = join_small(held, short.select("item_id", "run"), ["run"])
+    return found.select("doc_id", "version", "item_id", F.lit(1.0).alias("share"))
 
 
 def _consistent(at: Column) -> Column:
@@ -79,9 +132,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
     text, to tell rows that share an id apart), ``item_id`` and ``share`` of the item's windows found.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. A pair is returned when at least ``least_share`` of the item's windows are found with
-    consistent values. Null texts are empty and match nothing, nor do items with fewer than
-    ``WINDOW`` words or with too few plain words in every window. Repeated rows give one pair.
+    ignored. A pair is returned when at least ``least_share`` of the item's windows, or of those that
+    may have other values, are found with consistent values, or windows that cover ``RUN`` words in a
+    row. Items with fewer than ``WINDOW`` words are found where all their words stand in a row; a
+    single common word is thus found in many documents. Null texts are empty and match nothing.
+    Repeated rows give one pair.
     """
     body = F.coalesce(F.col("text"), F.lit(""))
     items = benchmark.select("item_id", F.xxhash64(body).alias("item_version"), _words(F.col("text")).alias("words"))
@@ -91,36 +146,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
             "item_version",
             _split(F.col("words")).alias("item_words"),
             _split(_template(F.col("words"))).alias("item_template"),
-            _windows(_template(F.col("words"))).alias("windows"),
+            _windows(F.col("words")).alias("windows"),
         ),
         "benchmark-templates",
     )
-    plain = F.size(F.filter(F.slice("item_template", F.col("at") + 1, WINDOW), lambda w: ~w.startswith("<")))
-    wanted = items.select("item_id", "item_version", "item_template", F.posexplode("windows").alias("at", "window"))
-    wanted = materialize(wanted.where(plain >= LEAST_PLAIN).select("item_id", "item_version", "at", "window"), "benchmark-windows")
-    searched = wanted.groupBy("item_id", "item_version").agg(F.count(F.lit(1)).alias("n_windows"))
+    wanted = items.select("item_id", "item_version", F.posexplode("windows").alias("at", "window"))
+    wanted = materialize(wanted, "benchmark-windows")
 
     texts = docs.select("doc_id", F.xxhash64(body).alias("version"), _words(F.col("text")).alias("words"))
-    seen = texts.select("doc_id", "version", F.posexplode(_windows(_template(F.col("words")))).alias("place", "window"))
+    seen = texts.select("doc_id", "version", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
     aligned = join_small(seen, wanted, ["window"]).groupBy(
         "doc_id", "version", "item_id", "item_version", (F.col("place") - F.col("at")).alias("shift")
     )
     aligned = materialize(aligned.agg(F.collect_set("at").alias("found")), "benchmark-alignments")
 
-    hits = aligned.join(items.drop("windows"), ["item_id", "item_version"])
+    hits = aligned.join(items, ["item_id", "item_version"])
     renamed = hits.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
     checked = join_small(texts, renamed, same_row).withColumn("doc_words", _split(F.col("words")))
     consistent = checked.withColumn("found", F.filter("found", _consistent)).where(F.size("found") > 0)
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("found"))))
-    pairs = consistent.groupBy("doc_id", "version", "item_id", "item_version").agg(share.alias("n_found"))
-    return (
-        pairs.join(searched, ["item_id", "item_version"])
-        .select("doc_id", "version", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"))
-        .where(F.col("share") >= least_share)
-        .groupBy("doc_id", "version", "item_id")
-        .agg(F.max("share").alias("share"))
+    in_order = F.array_sort("found")
+    last = RUN - WINDOW
+    runs = F.filter(in_order, lambda at, i: F.get(in_order, i + last) == at + last)
+    pairs = consistent.groupBy("doc_id", "version", "item_id", "item_version").agg(
+        F.array_distinct(F.flatten(F.collect_list("found"))).alias("places"),
+        F.max(F.size(runs) > 0).alias("has_run"),
+        F.first(F.size("windows")).alias("n_windows"),
+        F.first(_template_places()).alias("free"),
+    )
+    share = F.size("places") / F.col("n_windows")
+    free_share = F.when(F.size("free") > 0, F.size(F.array_intersect("places", "free")) / F.size("free"))
+    long_items = (
+        pairs.withColumn("share", F.greatest(share, free_share))
+        .where(F.col("has_run") | (F.col("share") >= least_share))
+        .select("doc_id", "version", "item_id", "share")
     )
+    found = long_items.unionByName(_short_items_found(texts, items))
+    return found.groupBy("doc_id", "version", "item_id").agg(F.max("share").alias("share"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25) -> DataFrame:
