@@ -108,18 +108,45 @@ def test_license_blocks_match_brute_force(spark):
     texts = ["\n".join(" ".join(rng.choices(vocabulary, k=rng.randint(0, 12))) for _ in range(4)) for _ in range(40)]
     found = licenses.scan_licenses(documents(spark, texts), templates, {"w1 w2": "pair"}, 0.8).collect()
     for r in found:
-        blocks = [set(line.split()) for line in texts[r.doc_id].split("\n")]
-        expected = {
-            (i, label)
-            for i, block in enumerate(blocks)
-            for label, t in templates.items()
-            if len(block & set(t.split())) >= 0.8 * len(set(t.split())) - 1e-9
-        }
+        of_lines = [line.split() for line in texts[r.doc_id].split("\n")]
+        expected = set()
+        for i, line in enumerate(of_lines):
+            for label, t in templates.items():
+                wanted, following = set(t.split()), []
+                for later in of_lines[i + 1 :]:
+                    if not later or len(following) >= len(t.split()) - 1:
+                        break
+                    following += later
+                blocks = [set(line)]
+                if wanted & set(line) - set(following):
+                    blocks.append({*line, *following})
+                if any(len(b & wanted) >= 0.8 * len(wanted) - 1e-9 for b in blocks):
+                    expected.add((i, label))
         assert {(b.block, b.label) for b in r.blocks} == expected
         run = texts[r.doc_id].split()
         assert [p.start for p in r.phrases] == [i for i in range(len(run)) if run[i : i + 2] == ["w1", "w2"]]
 
 
+def test_wrapped_licenses_are_found(spark):
+    bsd = (
+        "Copyright (c) The Authors\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:\n\n1. Keep this notice."
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\nin the Software'
+    )
+    narrow = "# " + "\n# ".join(licenses.TEMPLATES["bsd"].split())
+    apart = "all\n\nrights\n\nreserved"
+    rows = licenses.scan_licenses(documents(spark, [bsd, mit, narrow, apart])).collect()
+    assert {r.doc_id: [(b.block, b.label) for b in r.blocks] for r in rows} == {
+        0: [(2, "bsd")],
+        1: [(0, "mit-grant")],
+        2: [(0, "bsd"), (2, "bsd")],  # Without "redistribution" enough words are left.
+        3: [],
+    }
+
+
 def test_licenses_of_odd_rows(odd):
     rows = licenses.scan_licenses(odd).collect()
     assert len(rows) == odd.count() and all(not r.phrases for r in rows)

@@ -1,18 +1,20 @@
 """Licence statements in documents: exact phrases, and text blocks that contain a template.
 
-A block (one line of text) matches a template when it holds at least ``threshold`` of the
-template's distinct words. All such pairs are found by an exact set-similarity join:
-
-* words are ordered by how many blocks of the whole corpus hold them, rarest first;
-* **prefix filter**: a matching block must hold one of a template's first
-  ``size - needed + 1`` words in that order, so only blocks with such a rare word are looked at;
-* **length filter**: the block must have at least ``needed`` distinct words;
+A block matches a template when it holds at least ``threshold`` of the template's distinct words.
+It is one line, or a line with as many of the next ones as a sentence of the template's length can
+reach when it is wrapped; lines without words end it. Only texts that hold enough of a template's
+words at all are split into blocks. They are found by an exact set-similarity join:
+
+* words are ordered by how many lines of the whole corpus hold them, rarest first;
+* **prefix filter**: a matching text must hold one of a template's first
+  ``size - needed + 1`` words in that order, so only texts with such a rare word are looked at;
+* **length filter**: the text must have at least ``needed`` distinct words;
 * **positional filter**: when the first shared word stands at position ``p``, at most
   ``size - p`` words can be shared.
 
 The templates are an argument and few, so their index travels with the code and blocks are
 matched where they are read; no text is shuffled. Two passes read the corpus: one counts the
-templates' words over all blocks, one matches.
+templates' words over all lines, one matches.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -58,49 +61,75 @@ def needed_words(size: int, threshold: float) -> int:
     return max(1, math.ceil(threshold * size - 1e-9))
 
 
+class Template(NamedTuple):
+    """A template's distinct words, rarest first, how many a block needs, and its length with repeated words."""
+
+    label: str
+    words: list[bytes]
+    needed: int
+    length: int
+
+    def blocks(self, lines: list[list[bytes]]) -> list[tuple[int, float]]:
+        """First line and containment of every block that matches. A block of several lines counts
+        only when its first line holds a word that the others lack."""
+        wanted, found = frozenset(self.words), []
+        shared = [wanted.intersection(line) for line in lines]
+        for i, first in enumerate(shared):
+            held = first
+            if first and len(first) < self.needed:
+                rest, reach, j = set(), 0, i + 1
+                while j < len(lines) and lines[j] and reach < self.length - 1:
+                    rest |= shared[j]
+                    reach += len(lines[j])
+                    j += 1
+                if not first <= rest:
+                    held = first | rest
+            if len(held) >= self.needed:
+                found.append((i, len(held) / len(self.words)))
+        return found
+
+
 class TemplateIndex:
-    """Templates as word lists, rarest first, indexed by the words of their prefixes."""
+    """Templates, indexed by the words of their prefixes."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
-        self.templates = []
-        self.by_prefix: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.templates: list[Template] = []
+        self.by_prefix: dict[bytes, list[int]] = defaultdict(list)
         for label, text in sorted(templates.items()):
-            words = sorted(set(_WORDS.findall(_bytes(text))), key=lambda w: (frequency.get(w, 0), w))
+            all_words = _WORDS.findall(_bytes(text))
+            words = sorted(set(all_words), key=lambda w: (frequency.get(w, 0), w))
             if not words:
                 continue
             needed = needed_words(len(words), threshold)
-            for position, word in enumerate(words[: len(words) - needed + 1]):
-                self.by_prefix[word].append((len(self.templates), position))
-            self.templates.append((label, words, needed))
+            for word in words[: len(words) - needed + 1]:
+                self.by_prefix[word].append(len(self.templates))
+            self.templates.append(Template(label, words, needed, len(all_words)))
         self.rare = frozenset(self.by_prefix)
 
-    def matches(self, block: set[bytes]) -> list[tuple[str, float]]:
-        """Label and containment of every template that ``block`` matches."""
-        found, seen = [], set()
-        for word in self.rare & block:
-            for t, _ in self.by_prefix[word]:
-                label, words, needed = self.templates[t]
-                if t in seen or len(block) < needed:
-                    continue
-                seen.add(t)
-                first = next(p for p, w in enumerate(words) if w in block)
-                if len(words) - first >= needed:
-                    shared = sum(w in block for w in words[first:])
-                    if shared >= needed:
-                        found.append((label, shared / len(words)))
+    def candidates(self, held: set[bytes]) -> list[Template]:
+        """Every template of which a text with the words ``held`` has enough words."""
+        found = []
+        for t in sorted({t for word in self.rare & held for t in self.by_prefix[word]}):
+            template = self.templates[t]
+            words, needed = template.words, template.needed
+            if len(held) < needed:
+                continue
+            first = next(p for p, w in enumerate(words) if w in held)
+            if len(words) - first >= needed and sum(w in held for w in words[first:]) >= needed:
+                found.append(template)
         return found
 
 
 def template_word_counts(docs: DataFrame, templates: dict[str, str]) -> dict[bytes, int]:
-    """In how many blocks of ``docs`` each word of ``templates`` occurs."""
+    """In how many lines of ``docs`` each word of ``templates`` occurs."""
     vocabulary = {w for text in templates.values() for w in _WORDS.findall(_bytes(text))}
 
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                for block in _bytes(text).split(b"\n"):
-                    counts.update(vocabulary & set(_WORDS.findall(block)))
+                for line in _bytes(text).split(b"\n"):
+                    counts.update(vocabulary & set(_WORDS.findall(line)))
         yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())}).astype({"n": "int64"})
 
     totals = docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -130,7 +159,7 @@ def scan_licenses(
     threshold: float = 0.9,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``phrases`` (each place of a phrase, with
-    its label) and ``blocks`` (number of the line, label and containment of each template match).
+    its label) and ``blocks`` (number of the first line, label and containment of each template match).
 
     Only ``doc_id`` and ``text`` are read. A null text is empty: no words and empty lists. Repeated
     rows get equal results.
@@ -145,18 +174,14 @@ def scan_licenses(
         n_words, found_phrases, found_blocks = [], [], []
         for value in texts:
             text = _bytes(value)
-            words, blocks = [], []
-            for number, line in enumerate(text.split(b"\n")):
-                of_line = _WORDS.findall(line)
-                words += of_line
-                blocks += [
-                    {"block": number, "label": label, "containment": share}
-                    for label, share in index.matches(set(of_line))
-                ]
+            words, blocks = _WORDS.findall(text), []
+            if templates_held := index.candidates(set(words)):
+                lines = [_WORDS.findall(line) for line in text.split(b"\n")]
+                blocks = sorted((i, t.label, share) for t in templates_held for i, share in t.blocks(lines))
             n_words.append(len(words))
             places = phrase_places(words, text, wanted)
             found_phrases.append([{"start": i, "label": label} for i, label in sorted(places)])
-            found_blocks.append(blocks)
+            found_blocks.append([{"block": i, "label": label, "containment": share} for i, label, share in blocks])
         return pd.DataFrame({"n_words": n_words, "phrases": found_phrases, "blocks": found_blocks})
 
     scanned = docs.select("doc_id", scan(F.col("text")).alias("found"))
