@@ -23,7 +23,8 @@ def test_round_trip_of_odd_texts_in_several_files(spark):
         None, "", " \n\t", "one", "a<|endoftext|>b", "ÀB ç\r\n\r\n  x 日本語", "it's 12 o'clock, isn't it?  ",
         " " * (LONG_RUN + 5) + "a", "b" * (LONG_RUN + 5), "same words " * 3000, "same words " * 3000,
     ]
-    rows = [(100 - i, t) for i, t in enumerate(texts)] + [(100, None), (None, "no id"), (7, "x"), (7, "y")]
+    large = 2**60 + 1  # no double holds it
+    rows = [(100 - i, t) for i, t in enumerate(texts)] + [(large, "z"), (100, None), (None, "no id"), (7, "x"), (7, "y")]
     docs = spark.createDataFrame([(*r, "a", None, 5) for r in rows], SCHEMA).repartition(3)
     folder = run_folder(spark, "test-token-files")
     manifest = write_token_files(docs, folder, VOCABULARY, file_bytes=3_000).orderBy("start").collect()
@@ -31,7 +32,7 @@ def test_round_trip_of_odd_texts_in_several_files(spark):
     assert {m["file"] for m in manifest} == {f for f in os.listdir(folder) if f.endswith(".bin")}
 
     got = read_token_files(spark, folder).orderBy("start").collect()
-    assert [r["doc_id"] for r in got] == [None, "7", "7", *map(str, range(90, 100)), "100", "100"]
+    assert [r["doc_id"] for r in got] == [None, "7", "7", *map(str, range(90, 100)), "100", "100", str(large)]
     ids = [np.frombuffer(r["token_ids"], "<u4").tolist() for r in got]
     key = [(r[0] is not None, r[0] or 0) for r in rows]
     wanted = [expected_ids(rows[i][1]) for i in sorted(range(len(rows)), key=key.__getitem__)]
@@ -60,5 +61,5 @@ def test_ranks_of_every_length(count):
 
 def test_frequent_ids_take_one_byte(spark):
     encoded = token_files.encode_texts(spark.createDataFrame([(1, "b a a"), (2, "a a a")], "doc_id long, text string"), VOCABULARY)
-    first = token_files.rank_ids(encoded).orderBy("rank").first()
+    first = token_files.rank_ids(encoded, token_files.id_type(VOCABULARY)).orderBy("rank").first()
     assert (first["rank"], first["id"]) == (0, expected_ids(" a")[0])

@@ -10,7 +10,7 @@ A file holds documents in ascending ``doc_id`` order, and files follow each othe
     3 x 8 bytes      sizes of the three parts below, little-endian
     control bytes    per document, two bits for each rank: its bytes less one, lowest bits first
     data bytes       the ranks, little-endian, without leading zero bytes
-    index            JSON: ``doc_ids`` and ``tokens`` (ids per document)
+    index            JSON: ``doc_ids`` (as text) and ``tokens`` (ids per document)
 
 Beside the files, ``ranks`` lists the id of each rank and ``manifest`` the finished files, with the number of
 ids before each. Files of lost or repeated tasks are in no manifest; they are removed at the end.
@@ -107,32 +107,33 @@ def _encoder(path: str):
     return encode
 
 
+def id_type(path: str) -> str:
+    """The number type in which ids travel between tasks: two bytes where the vocabulary of ``path`` allows it."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(path).get_vocab().values()) < 1 << 16 else "<u4"
+
+
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id`` and the packed ``ids`` of each row's ``text``, with the end id; unsigned 32-bit integers."""
+    """``doc_id`` and the packed ``ids`` of each row's ``text``, with the end id, as numbers of :func:`id_type`."""
+    numbers = id_type(path)
 
-    def encode(batches):
-        for batch in batches:
-            held, rows, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(np.append(_encoder(path)(text or ""), END_ID).astype("<u4").tobytes())
-                rows.append(doc_id)
-                size += len(held[-1])
-                if size >= FILE_BYTES:
-                    yield pd.DataFrame({"doc_id": pd.Series(rows, dtype=batch["doc_id"].dtype), "ids": held})
-                    held, rows, size = [], [], 0
-            yield pd.DataFrame({"doc_id": pd.Series(rows, dtype=batch["doc_id"].dtype), "ids": held})
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        of_text = _encoder(path)
+        return pd.Series([np.append(of_text(t or ""), END_ID).astype(numbers).tobytes() for t in texts], dtype=object)
 
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
+    return docs.select("doc_id", encode("text").alias("ids"))
 
 
-def rank_ids(encoded: DataFrame) -> DataFrame:
+def rank_ids(encoded: DataFrame, numbers: str) -> DataFrame:
     """``rank`` from 0 and ``id`` of the ids in use, the most frequent first and the smaller id among equals."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<u4"))
+                found = np.bincount(np.frombuffer(ids, numbers))
                 if len(found) > len(total):
                     total = np.r_[total, np.zeros(len(found) - len(total), np.int64)]
                 total[: len(found)] += found
@@ -157,7 +158,8 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
     """
     spark = docs.sparkSession
     encoded = materialize(encode_texts(docs, path), "token-ids")
-    rank_ids(encoded).write.parquet(f"{folder}/ranks")
+    numbers = id_type(path)
+    rank_ids(encoded, numbers).write.parquet(f"{folder}/ranks")
     ids_by_rank = _ids_by_rank(spark, folder)
     rank_of = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
@@ -173,7 +175,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
         control, data, doc_ids, tokens, held = [], [], [], [], 0
 
         def close():
-            index = json.dumps({"doc_ids": doc_ids, "tokens": tokens}, default=str).encode()
+            index = json.dumps({"doc_ids": doc_ids, "tokens": tokens}).encode()
             parts = [b"".join(control), b"".join(data), index]
             name = f"tokens-{task:06d}-{number:04d}-{run}-{uuid.uuid4().hex[:8]}.bin"
             with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -184,12 +186,12 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
             return pd.DataFrame([(name, task, number, len(tokens), sum(tokens), total)], columns=columns)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].astype(object), batch["ids"]):
-                ranks = rank_of[np.frombuffer(ids, "<u4")]
+            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
+                ranks = rank_of[np.frombuffer(ids, numbers)]
                 first, second = pack_ranks(ranks)
                 control.append(first)
                 data.append(second)
-                doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                doc_ids.append(doc_id)
                 tokens.append(len(ranks))
                 held += len(first) + len(second)
                 if held >= file_bytes:
@@ -201,6 +203,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
 
     columns = [c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]
     ordered = encoded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = ordered.select(F.col("doc_id").cast("string"), "ids")
     written = materialize(ordered.mapInPandas(write, MANIFEST_SCHEMA), "token-manifest")
     # One row per file of many megabytes.
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -250,7 +253,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     content = stream.read()
                 rows, size = [], 0
                 for doc_id, ids in decode_file(content, ids_by_rank):
-                    rows.append((None if doc_id is None else str(doc_id), start, len(ids), ids.astype("<u4").tobytes()))
+                    rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes()))
                     start += len(ids)
                     size += 4 * len(ids)
                     if size >= FILE_BYTES:
