@@ -165,8 +165,16 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
     size = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     tasks = max(1, size // TASK_BYTES, min(spark.sparkContext.defaultParallelism, size // (1 << 20)))
-    # The ids of a document decide among rows of one doc_id, so these may be split too.
-    order = ["doc_id", F.xxhash64("ids")]
+
+    @F.pandas_udf("control binary, data binary, tokens int")
+    def pack(packed: pd.Series) -> pd.DataFrame:
+        rows = [(*pack_ranks(rank_of[np.frombuffer(ids, numbers)]), len(ids) // width) for ids in packed]
+        return pd.DataFrame(rows, columns=["control", "data", "tokens"])
+
+    width = np.dtype(numbers).itemsize
+    # Packed before the shuffle, which moves less that way. The ids of a document decide among rows of one
+    # doc_id, so these may be split too.
+    order = ["doc_id", F.xxhash64("packed.data")]
     run = uuid.uuid4().hex[:12]
 
     def write(batches):
@@ -186,14 +194,12 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
             return pd.DataFrame([(name, task, number, len(tokens), sum(tokens), total)], columns=columns)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
-                ranks = rank_of[np.frombuffer(ids, numbers)]
-                first, second = pack_ranks(ranks)
-                control.append(first)
-                data.append(second)
-                doc_ids.append(doc_id)
-                tokens.append(len(ranks))
-                held += len(first) + len(second)
+            for row in batch.itertuples(index=False):
+                control.append(row.control)
+                data.append(row.data)
+                doc_ids.append(row.doc_id)
+                tokens.append(row.tokens)
+                held += len(row.control) + len(row.data)
                 if held >= file_bytes:
                     yield close()
                     number += 1
@@ -202,8 +208,9 @@ def write_token_files(docs: DataFrame, folder: str, path: str, file_bytes: int =
             yield close()
 
     columns = [c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]
-    ordered = encoded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered = ordered.select(F.col("doc_id").cast("string"), "ids")
+    packed = encoded.select("doc_id", pack("ids").alias("packed"))
+    ordered = packed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = ordered.select(F.col("doc_id").cast("string"), "packed.*")
     written = materialize(ordered.mapInPandas(write, MANIFEST_SCHEMA), "token-manifest")
     # One row per file of many megabytes.
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
