@@ -15,6 +15,7 @@ TABLES = (
     "bar_store",
     "series_deletes",
     "load_requests",
+    "trading_calendar",
 )
 
 

@@ -55,6 +55,28 @@ def partition_of(c: Column | str, unit: str) -> Column:
     raise ValueError(f"unknown partition unit {unit!r}")
 
 
+def start_of(unit: str, c: Column | str) -> Column:
+    """Start of the ``minute``, ``hour``, ``day`` or ``week`` (from Monday) that holds a naive time, still naive.
+
+    ``date_trunc`` would pass through the session zone, and move times in a skipped hour of it.
+    """
+    c = _as_column(c)
+    day = c.cast("date")
+    if unit in ("minute", "hour"):
+        minutes = F.minute(c) if unit == "minute" else F.lit(0)
+        return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(c), mins=minutes)
+    if unit in ("day", "week"):
+        return (day if unit == "day" else F.trunc(day, "week")).cast("timestamp_ntz")
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def whole_seconds(c: Column | str) -> Column:
+    """Seconds from 1970-01-01 to a naive time, without its fraction; free of the session zone."""
+    c = _as_column(c)
+    of_day = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.unix_date(c.cast("date")).cast("long") * 86_400 + of_day
+
+
 def utc_literal(value, db_tz: str) -> Column:
     """A range bound given as wall clock in ``db_tz``, as a UTC ``TIMESTAMP_NTZ`` literal.
 

@@ -43,6 +43,15 @@ LOAD_REQUESTS_SCHEMA = T.StructType(
 )
 
 
+TRADING_CALENDAR_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("datetime", T.TimestampNTZType()),
+    ]
+)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -73,3 +82,8 @@ def read_load_requests(spark: SparkSession, folder: str, spec: TableSpec | None
 
 def read_exchange_codes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "exchange_codes", EXCHANGE_CODES_SCHEMA)
+
+
+def read_trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When a bar of each exchange and interval is due, as wall clock in the database zone."""
+    return read_table(spark, folder, "trading_calendar", TRADING_CALENDAR_SCHEMA)
