@@ -20,7 +20,10 @@ def plan(df) -> str:
 def test_load_reads_only_requested_partitions(spark):
     text = plan(writes.load_ticks(spark, tables("sf0.001")))
     assert re.search(r"PartitionFilters: \[part#\d+ IN \(", text)
-    assert "PushedFilters: [IsNotNull(deleted), Not(EqualTo(deleted,true))" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "deleted" in line]
+    assert pushed
+    for wanted in ("IsNotNull(deleted)", "Not(EqualTo(deleted,true))", "GreaterThanOrEqual(symbol,", "LessThanOrEqual(symbol,"):
+        assert all(wanted in line for line in pushed)
 
 
 def test_overview_scan_reads_four_columns(spark):

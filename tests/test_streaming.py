@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from ticklake.plans.jobs import save_into, replay_into
+from ticklake.plans.jobs import replay_into, save_into, write_store_copy
 from ticklake.sources.inputs import SERIES_DELETES_SCHEMA
 from ticklake.sources.store import create_store, read_store
 from ticklake.streaming.ingest import finish_replay, landing_stream, replay_stream, save_stream
-from ticklake.tables import BAR
+from ticklake.tables import BAR, TICK
 
 D = dt.datetime
 
@@ -86,6 +87,42 @@ def test_stream_replay_holds_early_deletes(spark, workdir):
     assert store_rows(spark, store) == store_rows(spark, batch_store)
 
 
+@pytest.mark.parametrize("spec", [BAR, TICK], ids=["bars", "ticks"])
+def test_stream_replay_equals_batch_replay_wherever_deletes_land(spark, workdir, spec):
+    # Batches 1 to 6 save rows of two series; some rows are saved again later.
+    times = {(1, "AAA"): 0, (2, "BBB"): 0, (3, "AAA"): 1, (4, "BBB"): 1, (5, "AAA"): 0, (6, "AAA"): 2}
+    rows = []
+    for (batch, symbol), minute in times.items():
+        row = {"seq": batch, "batch_id": batch, "symbol": symbol, "exchange": "X1", "interval": "1m", "datetime": D(2024, 3, 4, 9, minute)}
+        rows.append(tuple((row | {"volume": float(batch)}).get(c) for c in spec.arrival_schema.names))
+    data = spark.createDataFrame(rows, spec.arrival_schema)
+    interval = "1m" if spec is BAR else None
+    # Positions 2, 4 and 3, landing late by two chunks, with their saves, and before them.
+    requests = {2: [(1, 2, spec.name, "AAA", "X1", interval)], 1: [(2, 4, spec.name, "BBB", "X1", interval)], 0: [(3, 3, spec.name, "AAA", "X1", interval)]}
+    stored = spark.createDataFrame([tuple({"symbol": "AAA", "exchange": "X1", "interval": "1m", "datetime": D(2024, 3, 1), "deleted": False}.get(c) for c in spec.columns)], spec.store_schema)
+
+    batch_store, store = f"{workdir}/batch", f"{workdir}/stream"
+    for path in (batch_store, store):
+        write_store_copy(stored, path, spec)
+    everything = spark.createDataFrame(sum(requests.values(), []), SERIES_DELETES_SCHEMA)
+    replay_into(spark, batch_store, spec, data, everything, "Asia/Shanghai")
+    for chunk, (lo, hi) in enumerate([(1, 2), (3, 5), (6, 6)]):
+        data.where(F.col("batch_id").between(lo, hi)).coalesce(1).write.mode("append").parquet(f"{workdir}/saves")
+        spark.createDataFrame(requests[chunk], SERIES_DELETES_SCHEMA).write.mode("append").parquet(f"{workdir}/deletes")
+        replay_stream(
+            landing_stream(spark, f"{workdir}/saves", spec.arrival_schema),
+            landing_stream(spark, f"{workdir}/deletes", SERIES_DELETES_SCHEMA),
+            store, spec, f"{workdir}/ckpt", "Asia/Shanghai",
+        ).awaitTermination()
+    finish_replay(spark, store, spec)
+
+    def flags(path):
+        return sorted((r["symbol"], r["datetime"], r["volume"], r["deleted"]) for r in read_store(spark, path, spec).select("symbol", "datetime", "volume", "deleted").fillna(0.0).collect())
+
+    assert flags(store) == flags(batch_store)
+    assert [f[-1] for f in flags(store)] == [True, False, True, False, True, True]
+
+
 def test_rerun_of_the_last_micro_batch_changes_nothing(spark, workdir):
     import os
 

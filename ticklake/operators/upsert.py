@@ -8,11 +8,11 @@ Rows with equal ``seq`` are copies, so the struct comparison never has to break
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.tables import PART, TableSpec
+from ticklake.tables import PART, SAVED_BY, TableSpec
 
 
 def latest_per_key(prepared: DataFrame, spec: TableSpec) -> DataFrame:
@@ -29,14 +29,19 @@ def as_store_rows(winners: DataFrame, spec: TableSpec) -> DataFrame:
 PRIORITY = "_priority"
 
 
+def saved_by(stored: DataFrame) -> Column:
+    """The batch that last wrote each row, null for a table that does not record it."""
+    return F.col(SAVED_BY) if SAVED_BY in stored.columns else F.lit(None).cast("long")
+
+
 def merge_rows(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored rows and winning rows together, each tagged with a priority; winners rank higher.
 
     The union is not yet one row per key: :func:`keep_latest` resolves it, and the store
     layout does the same in the shuffle it needs anyway, so no join is spent on it.
     """
-    old = stored.select(*spec.columns, PART, F.lit(0).alias(PRIORITY))
-    new = as_store_rows(winners, spec).withColumn(PRIORITY, F.lit(1))
+    old = stored.select(*spec.columns, saved_by(stored).alias(SAVED_BY), PART, F.lit(0).alias(PRIORITY))
+    new = as_store_rows(winners, spec).withColumn(SAVED_BY, F.lit(None).cast("long")).withColumn(PRIORITY, F.lit(1))
     return old.unionByName(new)
 
 

@@ -97,12 +97,14 @@ def replay_into(
     arrivals: DataFrame,
     deletes: DataFrame,
     db_tz: str,
+    continued: bool = False,
 ) -> int:
     """Apply save batches and delete requests, in their recorded order, to the store at ``path``.
 
-    Everything in the inputs must come after what the store already holds. A delete with
-    position ``d`` runs after every save batch with ``batch_id <= d``. Returns the number of
-    partitions rewritten.
+    A delete with position ``d`` runs after every save batch with ``batch_id <= d``. Everything in the
+    inputs must come after what the store already holds; with ``continued``, this holds for saves only, and
+    a delete may come late: it spares rows that earlier continued calls saved after its position. Returns
+    the number of partitions rewritten.
     """
     recover(spark, path, spec)
     winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
@@ -113,7 +115,7 @@ def replay_into(
         return 0
     old = read_store(spark, path, spec, parts)
     tasks = tasks_for(old, winners, partitions=len(parts))
-    rewrite_partitions(replayed_store(old, winners, deletes, spec), path, spec, tasks)
+    rewrite_partitions(replayed_store(old, winners, deletes, spec, continued), path, spec, tasks)
     return len(parts)
 
 

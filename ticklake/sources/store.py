@@ -36,8 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.operators.upsert import PRIORITY, keep_latest
-from ticklake.tables import PART, TableSpec
+from ticklake.operators.upsert import PRIORITY, keep_latest, saved_by
+from ticklake.tables import PART, SAVED_BY, TableSpec
 from ticklake.workspace import materialize
 
 JOURNAL_SCHEMA = T.StructType(
@@ -102,9 +102,8 @@ def laid_out(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> Data
     """
     order = [PART, *spec.key]
     ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
-    if PRIORITY in rows.columns:
-        return keep_latest(ranged, spec).select(*spec.columns, PART)
-    return ranged.sortWithinPartitions(*order).select(*spec.columns, PART)
+    resolved = keep_latest(ranged, spec) if PRIORITY in rows.columns else ranged.sortWithinPartitions(*order)
+    return resolved.select(*spec.columns, saved_by(rows).alias(SAVED_BY), PART)
 
 
 def write_new_store(

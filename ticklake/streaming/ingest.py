@@ -17,6 +17,9 @@ point neither loses nor doubles an operation.
 **Deletes in the stream.** A delete request at position ``d`` must wait until every save batch
 up to ``d`` has applied. Requests that arrive early are held in a small state table beside the
 store, tagged with the micro-batch that wrote it, together with the highest save batch seen.
+A request may also arrive late, after saves beyond its position. Stored rows remember the batch that
+saved them, so it flags only rows saved up to ``d``. The batches of one store must come from one feed, whose
+numbers go on rising.
 """
 
 from __future__ import annotations
@@ -164,7 +167,7 @@ def replay_stream(
         pending = held.unionByName(new).dropDuplicates(["request_id"])
         # A delete is due once a save batch at or after its position has been applied.
         due = F.col("batch_id") <= F.lit(high) if high is not None else F.lit(False)
-        replay_into(session, store_path, spec, save_rows, pending.where(due), db_tz)
+        replay_into(session, store_path, spec, save_rows, pending.where(due), db_tz, continued=True)
         _record(session, store_path, epoch, high, pending.where(~due))
 
     return _start(as_saves.unionByName(as_deletes), apply, checkpoint, trigger)
@@ -180,7 +183,7 @@ def finish_replay(spark: SparkSession, store_path: str, spec: TableSpec) -> int:
     count = held.count()
     if count:
         none = spark.createDataFrame([], spec.arrival_schema)
-        replay_into(spark, store_path, spec, none, held, "UTC")
+        replay_into(spark, store_path, spec, none, held, "UTC", continued=True)
         _record(spark, store_path, epoch, high, held.where(F.lit(False)))
     return count
 

@@ -16,6 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 PART = "part"
+
+# On disk only: the save batch that last wrote a row, kept by streams of saves and deletes so that a delete
+# that arrives late spares rows saved after it. Null means older than any batch of the stream.
+SAVED_BY = "saved_by"
 GATEWAY_NAME = "DB"
 
 # Order-book columns of a tick: bid and ask prices, then bid and ask sizes, levels 1 to 5.
@@ -71,8 +75,9 @@ class TableSpec:
 
     @property
     def partitioned_schema(self) -> T.StructType:
-        """Schema of the on-disk store: the stored columns plus the partition column."""
-        return T.StructType(list(self.store_schema.fields) + [T.StructField(PART, T.DateType())])
+        """Schema of the on-disk store: the stored columns, the batch that saved the row, and the partition."""
+        more = [T.StructField(SAVED_BY, T.LongType()), T.StructField(PART, T.DateType())]
+        return T.StructType(list(self.store_schema.fields) + more)
 
     @property
     def arrival_schema(self) -> T.StructType:
