@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from datetime import timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_DB_TZ = "Asia/Shanghai"
 
@@ -37,6 +38,13 @@ def instant_to_utc(c: Column | str) -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
+def given_to_utc(rows: DataFrame, column: str, db_tz: str) -> Column:
+    """A time column of ``rows`` to naive UTC: zoned times (``TIMESTAMP``) keep their instant, naive ones are
+    wall clock in ``db_tz``."""
+    zoned = isinstance(rows.schema[column].dataType, T.TimestampType)
+    return instant_to_utc(column) if zoned else to_utc(column, db_tz)
+
+
 def from_utc(c: Column | str, db_tz: str) -> Column:
     """Naive UTC to wall clock in ``db_tz``. Nulls stay null."""
     c = _as_column(c).cast("timestamp_ntz")

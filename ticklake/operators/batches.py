@@ -12,10 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ticklake.functions.times import instant_to_utc, partition_of, to_utc
+from ticklake.functions.times import given_to_utc, partition_of
 from ticklake.operators.joins import join_small
 from ticklake.tables import PART, TableSpec
 
@@ -54,8 +53,7 @@ def valid_arrivals(arrivals: DataFrame, spec: TableSpec) -> DataFrame:
 def in_utc(arrivals: DataFrame, spec: TableSpec, db_tz: str) -> DataFrame:
     """Arrival rows with every time converted to UTC and the partition added. Naive times are wall
     clock in ``db_tz``; zoned ones (``TIMESTAMP``) keep their instant."""
-    zoned = {f.name for f in arrivals.schema.fields if isinstance(f.dataType, T.TimestampType)}
-    times = {c: (instant_to_utc(c) if c in zoned else to_utc(c, db_tz)).alias(c) for c in spec.times}
+    times = {c: given_to_utc(arrivals, c, db_tz).alias(c) for c in spec.times}
     cols = [times.get(c, F.col(c)) for c in arrivals.columns if c != "gateway_name"]
     return arrivals.select(*cols).withColumn(PART, partition_of("datetime", spec.unit))
 
