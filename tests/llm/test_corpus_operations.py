@@ -183,9 +183,10 @@ def brute_groups(texts, n_words, percent):
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_similar_sets_match_brute_force(spark, percent, monkeypatch):
-    monkeypatch.setattr(similar_sets, "LEAST_HEAVY", 128)
+@pytest.mark.parametrize(("percent", "subsets"), [(80, 16), (90, 0), (90, 300)])
+def test_similar_sets_match_brute_force(spark, percent, subsets, monkeypatch):
+    # Up to 300 pairs make nearly all sets small ones; with none, all are found by lists.
+    monkeypatch.setattr(similar_sets, "MOST_SUBSETS", subsets)
     rng = random.Random(percent)
     texts = odd_texts()
     for size in (4, 9, 11, 22, 60, 150, 400):
@@ -199,6 +200,21 @@ def test_similar_sets_match_brute_force(spark, percent, monkeypatch):
     assert sorted(map(tuple, out.collect())) == brute_groups(texts, 3, percent)
 
 
+def test_edited_copies_of_a_missing_original_are_grouped_in_full(spark):
+    # Each copy changes one or two words of its own, so many pairs miss the threshold narrowly.
+    rng = random.Random(8)
+    texts = []
+    for size in (45, 90):
+        base = words(rng, size).split()
+        for i in range(40):
+            copy = list(base)
+            for _ in range(1 + i % 2):
+                copy[rng.randrange(size)] = words(rng, 1) + str(i)
+            texts.append(" ".join(copy))
+    out = similar_sets.group_similar(documents(spark, texts), 3, 90)
+    assert sorted(map(tuple, out.collect())) == brute_groups(texts, 3, 90)
+
+
 def test_no_similar_sets_in_an_empty_table(spark):
     assert similar_sets.without_near_copies(documents(spark, ["a"]).limit(0)).count() == 0
 

@@ -1,35 +1,33 @@
-"""Exact similarity join of documents on the Jaccard similarity of their word n-grams.
-
-Two documents link when the sets of their n-grams have a Jaccard similarity of at least
-``percent``; linked documents form groups. No link between different sets is missed.
-
-Equal sets are merged first. The rest is a size-aware join of heavy and light sets:
-
-* **Light sets: fixed-size subsets.** Sets that link differ in at most ``D`` elements, a number
-  that follows from their size. Elements are dealt into ``D + k`` parts by their hash, so at least
-  ``k`` parts are equal, and each set is keyed by the content of every choice of ``k`` parts. The
-  smallest sets use a ``k`` up to 3. Sets are keyed for their own size level and the next one, which
-  covers every pair of sizes that can link.
-* **Heavy sets: inverted lists.** By the prefix filter, sets that link share one of their first
-  few elements in a common order. Each such element lists its sets, and the lists are scanned.
-* **The boundary** between the two follows from their cost on the data at hand: lists are used from
-  the size on from which scanning their pairs is cheaper than keying every set.
-
-Sets with a common key are only candidates. Each is first compared exactly with one pivot of its
-key; groups of near copies fall into one component that way, without all their pairs. Pivots
-change from round to round, and once the pairs between different components are few, or pivots merge little more, all of them are
-compared.
+"""Documents whose sets of word n-grams are similar: an exact, size-aware join.
+
+Two sets link when their intersection holds at least a given share of their union. Equal sets are merged
+first. The elements of each set are then put in one order for all, the rarest first. Two sets that link
+share an element among the first few of each, and small sets even two:
+
+* **Small sets** enumerate the pairs of their first elements. Few small sets share such a pair by chance.
+* **Large sets**, whose pairs would be too many, are found by scanning the lists of sets that hold one of
+  their first elements.
+
+The size that divides them is the one that costs least, counted on the table itself. How far down the order
+a shared element stands bounds the intersection, which rules out most other candidates.
+
+Only groups are asked for, so links that join two groups are enough. Under each key, the set with the
+fewest rare elements before it is compared with the others first: of edited copies that is the one nearest
+to the original. What remains apart is then compared in full. So a group of copies costs about one comparison for each
+copy, and no link between two groups is lost.
+
+How rare an element is comes from a table of counts by hash. It covers all texts and has a fixed size; as
+it only orders elements, elements that share a count cost time but never a link.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,10 +36,10 @@ from ticklake.llm.components import connected_components
 from ticklake.operators.joins import bounded_broadcast, join_small
 from ticklake.workspace import materialize
 
-# Sets of at least this size may be handled by inverted lists, if their cost allows.
-LEAST_HEAVY = 2_048
+# Counts of elements by hash, and the pieces in which tasks send them.
+COUNT_BITS, PIECES = 20, 64
 
-# Most keys a light set may get from choosing more than one part.
+# A set may be small when it has at most so many pairs of first elements.
 MOST_SUBSETS = 16
 
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
@@ -73,142 +71,138 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return mixed[first]
 
 
-@lru_cache(maxsize=None)
-def size_levels(percent: int, up_to: int = 1 << 31) -> np.ndarray:
-    """First size of each level: sets that can link lie in the same or in neighbouring levels."""
-    starts = [1]
-    while starts[-1] <= up_to:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return np.array(starts)
-
-
-@lru_cache(maxsize=None)
-def _parts(level: int, percent: int) -> tuple[int, np.ndarray | None]:
-    """Number of parts at ``level``, and the choices of parts that make its keys, one per row.
-    Without any difference allowed, only equal sets link and there are no keys."""
-    largest = int(size_levels(percent)[level + 1]) - 1
-    differences = 2 * largest * (100 - percent) // (100 + percent)
-    if differences == 0:
-        return 0, None
-    chosen = max(k for k in (1, 2, 3) if k == 1 or comb(differences + k, k) <= MOST_SUBSETS)
-    parts = differences + chosen
-    return parts, np.array(list(combinations(range(parts), chosen)), np.int64)
-
-
-def subset_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set for its own level and the next."""
-    own = int(np.searchsorted(size_levels(percent), len(elements), side="right")) - 1
-    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(_mix(elements), dtype=np.uint64)]
-    keys = []
-    for level in (own, own + 1):
-        parts, choices = _parts(level, percent)
-        if not parts:
-            continue
-        # Elements are hashes, so equal ranges of them are parts dealt at random.
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
-        cuts = np.r_[0, np.searchsorted(elements, edges), len(elements)]
-        content = sums[cuts[1:]] - sums[cuts[:-1]]
-        key = np.full(len(choices), level, np.uint64)
-        for column in choices.T:
-            key = _mix(key + _mix(content[column] + column.astype(np.uint64) * np.uint64(_ODD[1])))
-        keys.append(key)
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
-
-
-def _prefix(elements: np.ndarray, percent: int) -> np.ndarray:
-    """The first elements, one of which any linked set shares: all but those it must share, plus one."""
-    return elements[: len(elements) + (-len(elements) * percent) // 100 + 1]
-
-
-def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size and content hashes of each row's set, and the prefixes of large ones."""
-    least = LEAST_HEAVY * percent // 100
+def _described(docs: DataFrame, words: int) -> DataFrame:
+    """Size and content hashes of each row's set.
+
+    The counts of elements by hash travel in rows of their own, which have a ``piece`` and ``counts``.
+    """
 
     def describe(batches):
+        counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             sets = [shingles(t, words) for t in batch["text"]]
+            if sets:
+                hashes = np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)
+                counts += np.bincount(hashes.astype(np.int64), minlength=len(counts)).astype(np.uint32)
             yield pd.DataFrame(
                 {
                     "doc": batch["doc"],
                     "n": [len(s) for s in sets],
                     "h1": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                     "h2": np.array([_mix(s * np.uint64(_ODD[2])).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "prefix": [_prefix(s, percent).view(np.int64) if len(s) >= least else None for s in sets],
+                    "piece": None,
+                    "counts": None,
                 }
             )
+        pieces = [(i, part.tobytes()) for i, part in enumerate(np.split(counts, PIECES)) if part.any()]
+        if pieces:
+            yield pd.DataFrame(pieces, columns=["piece", "counts"]).assign(doc=None, n=0, h1=0, h2=0)[columns]
+
+    columns = ["doc", "n", "h1", "h2", "piece", "counts"]
+    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long, piece int, counts binary")
+
+
+def element_counts(described: DataFrame) -> np.ndarray:
+    """How often elements of each hash occur in all sets, summed in tasks that each hold a few pieces."""
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"], batch["counts"]):
+                counts = np.frombuffer(counts, np.uint32).astype(np.int64)
+                total[piece] = total[piece] + counts if piece in total else counts
+        yield pd.DataFrame({"piece": [*total], "counts": [c.tobytes() for c in total.values()]})
+
+    parts = described.where("piece IS NOT NULL").select("piece", "counts").repartition("piece")
+    total = np.zeros((PIECES, (1 << COUNT_BITS) // PIECES), np.int64)
+    for r in parts.mapInPandas(add, "piece int, counts binary").collect():
+        total[r["piece"]] = np.frombuffer(r["counts"], np.int64)
+    return total.ravel()
 
-    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long, prefix array<long>")
 
+def first_elements(elements: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` rarest elements in order. ``ranks`` orders the hashes of elements; it leads the result, and
+    the element's own hash follows."""
+    rank = ranks[(elements >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+    ordered = (rank << np.uint64(64 - COUNT_BITS)) | (elements & np.uint64((1 << 64 - COUNT_BITS) - 1))
+    if count < len(ordered):
+        ordered = np.partition(ordered, count - 1)[:count]
+    return np.sort(ordered)
 
-def _keyed(docs: DataFrame, words: int, percent: int, below: int | None) -> DataFrame:
-    """``doc`` and ``key`` rows with the subset keys of sets with fewer than ``below`` elements."""
+
+def set_keys(elements: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which a set meets all sets it may link with: single elements, and for a small set pairs too.
+
+    Returns the keys, whether each is a pair, and its ``room``: the largest intersection with a set that shares
+    no earlier element.
+    """
+    n = len(elements)
+    single = n + (-n * percent) // 100 + 1
+    first = first_elements(elements, ranks, min(n, single + 1))
+    keys, room = first[:single], n - np.arange(min(n, single))
+    if len(first) < 2 or comb(len(first), 2) > MOST_SUBSETS:
+        return _mix(keys), np.zeros(len(keys), bool), room
+    a, b = np.array(list(combinations(range(len(first)), 2))).T
+    pairs = _mix(_mix(first[a]) + first[b])
+    return np.r_[_mix(keys), pairs], np.arange(len(keys) + len(pairs)) >= len(keys), np.r_[room, n - b + 1]
+
+
+def _keyed(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+    """``doc``, ``n``, ``key``, ``pair`` and ``room`` of the keys of each row's set."""
+
+    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << COUNT_BITS) - 1).astype(np.uint32))
 
     def keys_of(batches):
+        ranks = shared.value
         for batch in batches:
-            rows, keys, held = [], [], 0
-            ids = batch["doc"].to_numpy()
-            for i, text in enumerate(batch["text"]):
+            held, size = [], 0
+            for doc, text in zip(batch["doc"], batch["text"]):
                 elements = shingles(text, words)
-                if len(elements) and (below is None or len(elements) < below):
-                    keys.append(subset_keys(elements, percent))
-                    rows.append(i)
-                    held += len(keys[-1])
-                if keys and (held > 500_000 or i == len(ids) - 1):
-                    doc = np.repeat(ids[rows], [len(k) for k in keys])
-                    yield pd.DataFrame({"doc": doc, "key": np.concatenate(keys).view(np.int64)})
-                    rows, keys, held = [], [], 0
-            if keys:  # the last rows of the batch had no keys
-                doc = np.repeat(ids[rows], [len(k) for k in keys])
-                yield pd.DataFrame({"doc": doc, "key": np.concatenate(keys).view(np.int64)})
+                if len(elements):
+                    keys, pair, room = set_keys(elements, ranks, percent)
+                    held.append((np.full(len(keys), doc), np.full(len(keys), len(elements)), keys.view(np.int64), pair, room))
+                    size += len(keys)
+                if size > 500_000:
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+                    held, size = [], 0
+            if held:
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
 
-    return docs.mapInPandas(keys_of, f"doc {dict(docs.dtypes)['doc']}, key long")
+    columns = ["doc", "n", "key", "pair", "room"]
+    return docs.mapInPandas(keys_of, f"doc {dict(docs.dtypes)['doc']}, n long, key long, pair boolean, room long")
 
 
-def heavy_boundary(sets: DataFrame, lists: DataFrame, percent: int) -> int | None:
-    """The set size from which inverted lists cost less than subset keys, or None.
+def largest_small_set(percent: int) -> int:
+    """The largest size whose first elements have few enough pairs."""
+    n = 1
+    while comb(n + 1 + (-(n + 1) * percent) // 100 + 2, 2) <= MOST_SUBSETS:
+        n += 1
+    return n
 
-    Sizes are compared by powers of two. A set costs its number of keys; a list costs its pairs.
-    """
-    power = F.floor(F.log2("n"))
-    keying = sets.where(F.col("n") >= LEAST_HEAVY).groupBy(power.alias("power")).agg(F.sum("n").alias("elements"))
-    per_element = 4 * (100 - percent) / (100 + percent)
-    scanning = (
-        lists.where(F.col("n") >= LEAST_HEAVY)
-        .groupBy(power.alias("power"), "key")
-        .agg(F.count(F.lit(1)).alias("m"))
-        .groupBy("power")
-        .agg(F.sum(F.col("m") * F.col("m")).alias("pairs"))
-    )
-    costs = {r["power"]: r["pairs"] <= r["elements"] * per_element for r in keying.join(scanning, "power").collect()}
-    boundary = None
-    for p in sorted(costs, reverse=True):
-        if not costs[p]:
-            break
-        boundary = 1 << p
-    return boundary
-
-
-def _outline(elements: np.ndarray) -> bytes:
-    """How many elements fall into each of 64 parts, up to 255. Two sets differ in at least as many
-    elements as their outlines do, which rules out most pairs without their sets."""
-    counts = np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=64)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
-
-
-def _links(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+
+def size_boundary(shared: DataFrame, percent: int) -> int:
+    """The size below which sets meet by pairs of elements: the one with the least total length of the groups
+    that small sets and large sets then meet in."""
+    of_key = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    costs = shared.withColumn("m", of_key).where(F.col("n") <= largest_small_set(percent)).groupBy("n", "pair").agg(F.sum("m").alias("cost")).collect()
+    # Small sets have few elements, so there are few sizes.
+    sizes = sorted({r["n"] for r in costs})
+    pair = {r["n"]: r["cost"] for r in costs if r["pair"]}
+    single = {r["n"]: r["cost"] for r in costs if not r["pair"]}
+
+    def total(boundary: int) -> int:
+        return sum(pair.get(n, 0) if n < boundary else single.get(n, 0) for n in sizes)
+
+    return min([0, *[n + 1 for n in sizes]], key=total)
+
+
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets really link.
 
     What travels is the text: its blocks compress well in a shuffle, while hashes don't at all. Both
     texts are dealt by the pair, so a document with many partners fills no single task.
     """
 
-    @F.pandas_udf("boolean")
-    def possible(n_a: pd.Series, n_b: pd.Series, of_a: pd.Series, of_b: pd.Series) -> pd.Series:
-        a = np.frombuffer(b"".join(of_a), np.uint8).reshape(-1, 64).astype(np.int64)
-        b = np.frombuffer(b"".join(of_b), np.uint8).reshape(-1, 64)
-        most = (n_a + n_b) * (100 - percent) // (100 + percent)
-        return pd.Series(np.abs(a - b).sum(axis=1) <= most.to_numpy())
-
     @F.pandas_udf("boolean")
     def similar(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
         def link(a: str, b: str) -> bool:
@@ -218,108 +212,95 @@ def _links(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, words: int,
 
         return pd.Series([link(a, b) for a, b in zip(of_a, of_b, strict=True)], dtype=bool)
 
-    of_a, of_b = outlines.toDF("a", "n_a", "outline_a"), outlines.toDF("b", "n_b", "outline_b")
-    near = pairs.join(of_a, "a").join(of_b, "b").where(possible("n_a", "n_b", "outline_a", "outline_b"))
-    near = bounded_broadcast(near.select("a", "b"))
+    near = bounded_broadcast(pairs)
     # Repeated rows of a document are combined before the shuffle.
     left = texts.toDF("a", "text").join(near, "a").groupBy("a", "b").agg(F.first("text").alias("of_a"))
     right = texts.toDF("b", "text").join(near, "b").groupBy("a", "b").agg(F.first("text").alias("of_b"))
     return left.join(right, ["a", "b"]).where(similar("of_a", "of_b")).select("a", "b")
 
 
-def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the row's own included. Null and
-    empty texts, and texts of white space, have no n-grams and link with nothing. Repeated rows get
-    equal results; rows without a ``doc_id`` are described but link with nothing. Other columns are
-    ignored. ``doc_id`` names a document: different texts under one id are not told apart.
-    """
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    described = materialize(_described(texts, words, percent), "set-sizes")
-    classes = described.where("n > 0 AND doc IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("doc").alias("first"))
-    classes = materialize(classes, "equal-sets")
-    same = ["n", "h1", "h2"]
-    copies = join_small(described.where("n > 0"), classes, same).where("doc <> first").select("doc").distinct()
-    distinct = join_small(texts.where("doc IS NOT NULL"), copies, "doc", "left_anti")
-
-    large = join_small(described.where("prefix IS NOT NULL AND doc IS NOT NULL"), copies, "doc", "left_anti")
-    lists = large.select("doc", "n", F.explode("prefix").alias("key"))
-    boundary = heavy_boundary(classes, lists, percent)
-    keyed = _keyed(distinct, words, percent, boundary)
-    # Only keys that several sets share are kept.
-    of_key = Window.partitionBy("key")
-    shared = keyed.withColumn("least", F.min("doc").over(of_key)).withColumn("most", F.max("doc").over(of_key))
-    shared = materialize(shared.where("least <> most").select("key", "doc").distinct(), "shared-keys")
-
-    none = shared.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
-    listed = none
-    if boundary:
-        near = lists.where(F.col("n") >= boundary * percent // 100)
-        a, b = near.select("key", F.col("doc").alias("a"), F.col("n").alias("na")), near.select("key", F.col("doc").alias("b"), F.col("n").alias("nb"))
-        fits = (F.col("a") < F.col("b")) & (F.greatest("na", "nb") >= boundary)
-        fits &= 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-        listed = a.join(b, "key").where(fits).select("a", "b").distinct()
-        listed = materialize(listed, "listed-pairs")
-
-    involved = shared.select("doc").union(listed.select("a")).union(listed.select("b")).distinct()
-
-    def outline(batches):
-        for batch in batches:
-            sets = [shingles(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"doc": batch["doc"], "n": [len(s) for s in sets], "outline": [_outline(s) for s in sets]})
+def _may_link(percent: int) -> Column:
+    """Whether sizes and places under a shared key of the rows ``a`` and ``b`` allow a link."""
+    sizes = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+    return sizes & ((100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.n") + F.col("b.n")))
 
-    of_involved = join_small(texts, involved, "doc", "left_semi")
-    schema = f"doc {dict(texts.dtypes)['doc']}, n long, outline binary"
-    outlines = materialize(of_involved.mapInPandas(outline, schema).distinct(), "outlines")
-    n_keyed = shared.count()
 
-    links, checked, components, round_number, before = none, none, None, 0, None
+def _similar_groups(shared: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The components over all links between sets that share a key."""
+    ordered = F.struct(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b"))
+    entries = shared.count()
+    links = checked = shared.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
+    components, before, turn = None, None, 0
     while True:
         placed = shared.withColumn("component", F.col("doc"))
         if components is not None:
-            moved = components.select(F.col("node").alias("doc"), F.col("component").alias("moved"))
-            placed = shared.join(moved, "doc", "left").select("key", "doc", F.coalesce("moved", "doc").alias("component"))
-        # Pairs between different components under each key.
+            moved = components.toDF("doc", "moved")
+            placed = shared.join(moved, "doc", "left").withColumn("component", F.coalesce("moved", "doc")).drop("moved")
         parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"))
-        open_keys = parts.groupBy("key").agg(
-            ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs")
-        ).where("pairs > 0")
-        open_keys = materialize(open_keys, "open-keys")
+        apart = (F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2
+        open_keys = materialize(parts.groupBy("key").agg(apart.alias("pairs")).where("pairs > 0"), "open-keys")
         remaining = open_keys.agg(F.sum("pairs")).first()[0] or 0
         unsettled = placed.join(open_keys.select("key"), "key")
-        # Pivots are worth another round only while they merge most of what is left.
-        last = remaining <= 4 * n_keyed or (before is not None and remaining > before / 2)
-        before = remaining
+        # Another turn of one set against the others is worth it only while it settles most of what is left.
+        last = turn > 0 and (remaining <= 4 * entries or remaining > before / 2)
         if last:
-            other = unsettled.select("key", F.col("doc").alias("b"), F.col("component").alias("component_b"))
-            pairs = unsettled.withColumnRenamed("doc", "a").join(other, "key").where("a < b AND component <> component_b")
-            pairs = pairs.select("a", "b").union(listed)
+            others = unsettled
         else:
-            order = F.struct(F.xxhash64("doc", F.lit(round_number)), "doc", "component")
-            pivots = unsettled.groupBy("key").agg(F.min(order).alias("pivot"))
-            pivots = materialize(pivots.select("key", "pivot.doc", "pivot.component").toDF("key", "pivot", "pivot_component"), "pivots")
-            pairs = unsettled.join(pivots, "key").where("component <> pivot_component")
-            # The pivot that a set meets under most keys is the likeliest to link.
-            counted = pairs.groupBy("doc", "pivot").agg(F.count(F.lit(1)).alias("m"))
-            best = counted.groupBy("doc").agg(F.max_by("pivot", F.struct("m", "pivot")).alias("pivot"))
-            pairs = best.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
-        pairs = materialize(pairs.distinct().join(checked, ["a", "b"], "left_anti"), "candidate-pairs")
-        links = materialize(links.union(_links(pairs, outlines, texts, words, percent)), "similar-pairs")
+            # At first the set with the fewest elements before the shared one, later that of another component.
+            place = [F.col("n") - F.col("room"), "doc"]
+            order = place if turn == 0 else [F.xxhash64("component", F.lit(turn)), *place]
+            nearest = F.min_by(F.struct("doc", "n", "room", "component"), F.struct(*order))
+            others = unsettled.groupBy("key").agg(nearest.alias("nearest")).select("key", "nearest.*")
+        met = unsettled.alias("a").join(others.alias("b"), "key")
+        met = met.where((F.col("a.component") != F.col("b.component")) & _may_link(percent))
+        pairs = met.select(ordered.alias("pair")).select("pair.*").distinct().join(checked, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "candidate-pairs")
+        links = links.union(materialize(_links(pairs, texts, words, percent), "similar-pairs"))
         checked = checked.union(pairs)
         components = connected_components(links)
         if last:
-            break
-        round_number += 1
+            return components
+        before, turn = remaining, turn + 1
+
+
+def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+
+    Two rows link when ``percent`` of the union of their sets of ``words``-word n-grams, more than 50, is in
+    both. ``component_id`` is the smallest ``doc_id`` reachable over links, the row's own included. Null and
+    empty texts, and texts of white space, have no n-grams and link with nothing. Repeated rows get
+    equal results; rows without a ``doc_id`` are described but link with nothing. Other columns are
+    ignored. ``doc_id`` names a document: different texts under one id are not told apart.
+    """
+    if percent <= 50:
+        raise ValueError("percent must be above 50")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    named = texts.where("doc IS NOT NULL")
+    described = materialize(_described(named, words), "set-sizes")
+    sets = described.where("piece IS NULL").select("doc", "n", "h1", "h2")
+    same = ["n", "h1", "h2"]
+    classes = materialize(sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first")), "equal-sets")
+    copies = join_small(sets.where("n > 0"), classes, same).where("doc <> first").select("doc").distinct()
+    distinct = join_small(named, copies, "doc", "left_anti")
+
+    keyed = _keyed(distinct, element_counts(described), words, percent)
+    # Only sets that another one under the same key may link with are kept.
+    of_key = Window.partitionBy("key")
+    fits = percent * (F.col("n") + F.col("smallest")) <= (100 + percent) * F.col("room")
+    shared = keyed.withColumn("smallest", F.min("n").over(of_key)).where(fits)
+    shared = shared.withColumn("least", F.min("doc").over(of_key)).withColumn("most", F.max("doc").over(of_key))
+    shared = materialize(shared.where("least <> most").drop("smallest", "least", "most").distinct(), "shared-keys")
+    boundary = size_boundary(shared, percent)
+    large = 100 * F.col("n") >= percent * boundary
+    shared = shared.where(F.when(F.col("pair"), F.col("n") < boundary).otherwise(large))
+    components = _similar_groups(shared, distinct, words, percent)
 
     ends = components.select(F.col("node").alias("first"), "component")
-    named = classes.join(ends, "first", "left").select("n", "h1", "h2", F.coalesce("component", "first").alias("component"))
-    named = materialize(named, "set-components")
-    return described.drop("prefix").join(named, ["n", "h1", "h2"], "left").select(
-        F.col("doc").alias("doc_id"),
-        F.col("n").alias("n_shingles"),
-        F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),
-    )
+    of_class = classes.join(ends, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
+    grouped = sets.join(materialize(of_class, "set-components"), same, "left")
+    unnamed = _described(texts.where("doc IS NULL"), words).where("piece IS NULL").select("doc", "n", F.col("doc").alias("component"))
+    both = grouped.select("doc", "n", F.coalesce("component", "doc").alias("component")).union(unnamed)
+    return both.toDF("doc_id", "n_shingles", "component_id")
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
