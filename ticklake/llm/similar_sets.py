@@ -130,7 +130,7 @@ def first_elements(elements: np.ndarray, ranks: np.ndarray, count: int) -> np.nd
     return np.sort(ordered)
 
 
-def set_keys(elements: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def set_keys(elements: np.ndarray, ranks: np.ndarray, percent: int, most_subsets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys under which a set meets all sets it may link with: single elements, and for a small set pairs too.
 
     Returns the keys, whether each is a pair, and its ``room``: the largest intersection with a set that shares
@@ -140,7 +140,7 @@ def set_keys(elements: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.
     single = n + (-n * percent) // 100 + 1
     first = first_elements(elements, ranks, min(n, single + 1))
     keys, room = first[:single], n - np.arange(min(n, single))
-    if len(first) < 2 or comb(len(first), 2) > MOST_SUBSETS:
+    if len(first) < 2 or comb(single + 1, 2) > most_subsets:
         return _mix(keys), np.zeros(len(keys), bool), room
     a, b = np.array(list(combinations(range(len(first)), 2))).T
     pairs = _mix(_mix(first[a]) + first[b])
@@ -152,6 +152,8 @@ def _keyed(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> Dat
 
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << COUNT_BITS) - 1).astype(np.uint32))
 
+    most_subsets = MOST_SUBSETS
+
     def keys_of(batches):
         ranks = shared.value
         for batch in batches:
@@ -159,7 +161,7 @@ def _keyed(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> Dat
             for doc, text in zip(batch["doc"], batch["text"]):
                 elements = shingles(text, words)
                 if len(elements):
-                    keys, pair, room = set_keys(elements, ranks, percent)
+                    keys, pair, room = set_keys(elements, ranks, percent, most_subsets)
                     held.append((np.full(len(keys), doc), np.full(len(keys), len(elements)), keys.view(np.int64), pair, room))
                     size += len(keys)
                 if size > 500_000:
