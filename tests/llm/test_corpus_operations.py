@@ -18,7 +18,7 @@ from conftest import tables
 from ticklake.llm import bpe, embeddings, leaks, licenses, lines, ppm, quality, similar_sets, token_lengths, warc
 
 DOCS = "doc_id long, text string, n_chars long, n_lines long, label string, row string"
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+VOCABULARY_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def words(rng, n):
@@ -98,7 +98,7 @@ def test_context_limits_match_direct_sums(spark):
 
 
 def test_token_counts_of_odd_rows(odd):
-    assert sum(r.documents for r in token_lengths.length_histogram(odd, RANKS).collect()) == odd.count()
+    assert sum(r.documents for r in token_lengths.length_histogram(odd, VOCABULARY_FILE).collect()) == odd.count()
 
 
 def test_license_blocks_match_brute_force(spark):
@@ -299,6 +299,22 @@ def test_long_short_and_placeholder_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2), (4, 3)}
 
 
+def test_lengths_are_those_of_encoded_texts(spark):
+    docs = documents(spark, [*odd_texts(), "a<|endoftext|>b", " " * 1_000_000 + "a"])
+    lengths = token_lengths.length_histogram(docs, VOCABULARY_FILE)
+    encoded = bpe.encode_documents(docs, VOCABULARY_FILE).groupBy("n_tokens").count()
+    assert sorted(map(tuple, lengths.collect())) == sorted(map(tuple, encoded.collect()))
+
+
+def test_common_names_and_phrases_are_no_leaks(spark):
+    # An item of names alone but for a few plain words, and items of one and two words.
+    names = " ".join(f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)) + " went to the shop with my aunt"
+    items = spark.createDataFrame([(1, "Paris"), (2, "New York."), (3, names)], "item_id long, text string")
+    texts = ["Yesterday in Paris, New York was far.", "yesterday John Smith Jones went to the shop with my aunt", "one line\nparis\n\n Paris! \nNew York", f"so: {names}"]
+    found = leaks.find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 1), (2, 2), (3, 3)}
+
+
 def test_next_byte_probabilities_sum_to_one(spark):
     model = ppm.train_model(documents(spark, ["abracadabra", "abrac", "cadabra", None]))
     for context in (b"abra", b"\xff\xff\xff\xff", b"zzzz", b"dabr", b"xxca"):

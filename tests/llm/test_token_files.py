@@ -7,7 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from ticklake.llm import token_files
-from ticklake.llm.token_files import LONG_RUN, pack_ranks, read_token_files, unpack_ranks, write_token_files
+from ticklake.llm.encoder import LONG_RUN
+from ticklake.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
 from ticklake.workspace import run_folder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -30,6 +30,12 @@ WINDOW, LEAST_PLAIN = 8, 5
 # Words in a row that show a copy, however long the item is.
 RUN = 13
 
+# Plain words that must match where an item is judged by its templates alone.
+LEAST_MATCHED = 10
+
+# Items with up to so many words are found only where they fill a line.
+ALONE = 2
+
 # Units of measure that may follow a number.
 UNITS = (
     "mm cm m km in ft yd mi g mg kg t lb oz ml cl l gal s sec min h hr hours minutes seconds days weeks months years "
@@ -101,9 +107,13 @@ def _short_items_found(texts: DataFrame, items: DataFrame) -> DataFrame:
         "benchmark-short-items",
     )
     lengths = [row["length"] for row in short.select("length").distinct().collect()]
-    words = texts.select("doc_id", "version", _split(F.col("words")).alias("words"))
+    lines = F.transform(F.split("text", "\n"), _words) if min(lengths, default=WINDOW) <= ALONE else F.lit(None)
+    words = texts.select("doc_id", "version", _split(F.col("words")).alias("words"), lines.alias("lines"))
 
     def runs(length):
+        if length <= ALONE:
+            whole = F.filter(F.transform("lines", _split), lambda line: F.size(line) == length)
+            return F.coalesce(F.transform(whole, lambda line: F.xxhash64(line)), F.array().cast("array<bigint>"))
         return F.transform(_places(F.size("words"), length), lambda i: F.xxhash64(F.slice("words", i + 1, length)))
 
     every = F.flatten(F.array(F.array().cast("array<bigint>"), *[runs(n) for n in lengths]))
@@ -134,9 +144,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. A pair is returned when at least ``least_share`` of the item's windows, or of those that
     may have other values, are found with consistent values, or windows that cover ``RUN`` words in a
-    row. Items with fewer than ``WINDOW`` words are found where all their words stand in a row; a
-    single common word is thus found in many documents. Null texts are empty and match nothing.
-    Repeated rows give one pair.
+    row. Where few of an item's windows may have other values, ``LEAST_MATCHED`` plain words must match too.
+    Items with fewer than ``WINDOW`` words are found where all their words stand in a row, and those of one
+    or two words where they fill a line. Null texts are empty and match nothing. Repeated rows give one pair.
     """
     body = F.coalesce(F.col("text"), F.lit(""))
     items = benchmark.select("item_id", F.xxhash64(body).alias("item_version"), _words(F.col("text")).alias("words"))
@@ -153,17 +163,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
     wanted = items.select("item_id", "item_version", F.posexplode("windows").alias("at", "window"))
     wanted = materialize(wanted, "benchmark-windows")
 
-    texts = docs.select("doc_id", F.xxhash64(body).alias("version"), _words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", F.xxhash64(body).alias("version"), _words(F.col("text")).alias("words"), "text")
     seen = texts.select("doc_id", "version", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
     aligned = join_small(seen, wanted, ["window"]).groupBy(
         "doc_id", "version", "item_id", "item_version", (F.col("place") - F.col("at")).alias("shift")
     )
     aligned = materialize(aligned.agg(F.collect_set("at").alias("found")), "benchmark-alignments")
 
-    hits = aligned.join(items, ["item_id", "item_version"])
-    renamed = hits.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
+    # Only ids and places may be broadcast; the words of items join the few texts that are left.
+    renamed = aligned.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    checked = join_small(texts, renamed, same_row).withColumn("doc_words", _split(F.col("words")))
+    matched = join_small(texts.drop("text"), renamed, same_row).withColumn("doc_words", _split(F.col("words")))
+    checked = matched.join(items, ["item_id", "item_version"])
     consistent = checked.withColumn("found", F.filter("found", _consistent)).where(F.size("found") > 0)
     in_order = F.array_sort("found")
     last = RUN - WINDOW
@@ -173,9 +184,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.25)
         F.max(F.size(runs) > 0).alias("has_run"),
         F.first(F.size("windows")).alias("n_windows"),
         F.first(_template_places()).alias("free"),
+        F.first("item_template").alias("item_template"),
     )
+    plain = F.filter(F.transform("item_template", lambda w, i: F.when(~w.startswith("<"), i)), lambda i: i.isNotNull())
+    covered = F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1)))
+    enough = F.size(F.array_intersect(covered, plain)) >= LEAST_MATCHED
     share = F.size("places") / F.col("n_windows")
-    free_share = F.when(F.size("free") > 0, F.size(F.array_intersect("places", "free")) / F.size("free"))
+    free_share = F.when((F.size("free") > 0) & enough, F.size(F.array_intersect("places", "free")) / F.size("free"))
     long_items = (
         pairs.withColumn("share", F.greatest(share, free_share))
         .where(F.col("has_run") | (F.col("share") >= least_share))

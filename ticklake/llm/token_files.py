@@ -19,9 +19,7 @@ ids before each. Files of lost or repeated tasks are in no manifest; they are re
 from __future__ import annotations
 
 import json
-import os
 import uuid
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.llm.bpe import SPLIT_PATTERN, _byte_characters, vocabulary_path
+from ticklake.llm.bpe import vocabulary_path
 from ticklake.llm.common import read_corpus
+from ticklake.llm.encoder import text_encoder
 from ticklake.workspace import materialize, run_folder
 
 MAGIC = b"TOKENS01"
@@ -43,9 +42,6 @@ END_ID = 0
 # Bytes of packed ids per task and bytes after which a file is closed.
 TASK_BYTES, FILE_BYTES = 64 << 20, 16 << 20
 
-# Texts with as many characters of one piece in a row are left to the slower library, which has no limit.
-LONG_RUN = 50_000
-
 MANIFEST_SCHEMA = "file string, task int, number int, documents long, tokens long, bytes long"
 
 # Lengths of the four ranks that a control byte describes, and the bits that a rank of each length uses.
@@ -75,38 +71,6 @@ def unpack_ranks(control: np.ndarray, data: np.ndarray, at: int, count: int) ->
     return ranks & MASKS[lengths], int(ends[-1]) if count else at
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str):
-    """A function from a text to its ids, equal to those of the ``tokenizers`` library."""
-    import regex
-    import tiktoken
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    characters, vocabulary = _byte_characters(), spec["model"]["vocab"]
-    merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in spec["model"]["merges"]]
-    merged = [vocabulary[m] for m in merges]
-    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    fast = None
-    # The faster library merges the smallest id first, so ids must be in the order of the merges.
-    if merged == sorted(set(merged)):
-        ranks = {bytes(characters[c] for c in token): i for token, i in vocabulary.items()}
-        ranks = {token: i for token, i in ranks.items() if i not in set(added.values())}
-        fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    long_run = regex.compile(r"\s{%d}|\S{%d}" % (LONG_RUN, LONG_RUN)).search
-
-    def encode(text: str) -> np.ndarray:
-        if fast is None or (len(text) >= LONG_RUN and long_run(text)):
-            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.asarray(fast.encode_to_numpy(text, allowed_special="all"), np.uint32)
-
-    return encode
-
-
 def id_type(path: str) -> str:
     """The number type in which ids travel between tasks: two bytes where the vocabulary of ``path`` allows it."""
     from tokenizers import Tokenizer
@@ -120,7 +84,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        of_text = _encoder(path)
+        of_text = text_encoder(path)
         return pd.Series([np.append(of_text(t or ""), END_ID).astype(numbers).tobytes() for t in texts], dtype=object)
 
     return docs.select("doc_id", encode("text").alias("ids"))

@@ -9,49 +9,33 @@ whole histogram.
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ticklake.llm.bpe import vocabulary_path
 from ticklake.llm.common import read_corpus
+from ticklake.llm.encoder import text_encoder
 from ticklake.workspace import materialize
 
-# Splits a text into the pieces that byte-pair merging works on, as the vocabulary expects.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BLOCK = 1024
 
 
-@lru_cache(maxsize=4)
-def _encoding(ranks_path: str):
-    """The encoder for a file of base64 tokens and ranks, built once in each worker process."""
-    import base64
-
-    import tiktoken
-
-    with open(ranks_path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def token_count(text, ranks_path: str):
-    """Column with the number of tokens of ``text``; 0 for a null or empty text."""
+def token_count(text, path: str):
+    """Column with the number of tokens of ``text`` by the vocabulary at ``path``; 0 for a null or empty text."""
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = _encoding(ranks_path).encode_ordinary
+        encode = text_encoder(path)
         return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
 
-def length_histogram(docs: DataFrame, ranks_path: str) -> DataFrame:
+def length_histogram(docs: DataFrame, path: str) -> DataFrame:
     """``length`` and ``documents``: how many rows of ``docs`` encode to each number of tokens."""
-    lengths = docs.select(token_count(F.col("text"), ranks_path).alias("length"))
+    lengths = docs.select(token_count(F.col("text"), path).alias("length"))
     return lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
 
 
@@ -102,8 +86,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     )
 
 
-def context_limit_report(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
-    """:func:`context_limits` of the ``documents`` table. ``ranks_path`` defaults to the byte-level
-    vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return context_limits(length_histogram(read_corpus(spark, folder, "documents"), ranks_path))
+def context_limit_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """:func:`context_limits` of the ``documents`` table. ``path`` defaults to the byte-level vocabulary in
+    the folder that ``TOKENIZER_DIR`` names."""
+    path = path or vocabulary_path()
+    return context_limits(length_histogram(read_corpus(spark, folder, "documents"), path))
