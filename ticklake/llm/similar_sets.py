@@ -80,20 +80,22 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     def describe(batches):
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
-            sets = [shingles(t, words) for t in batch["text"]]
-            if sets:
-                hashes = np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)
-                counts += np.bincount(hashes.astype(np.int64), minlength=len(counts)).astype(np.uint32)
-            yield pd.DataFrame(
-                {
-                    "doc": batch["doc"],
-                    "n": [len(s) for s in sets],
-                    "h1": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "h2": np.array([_mix(s * np.uint64(_ODD[2])).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "piece": None,
-                    "counts": None,
-                }
-            )
+            rows, held, size = [], [], 0
+            for text in batch["text"]:
+                elements = shingles(text, words)
+                h1 = _mix(elements).sum(dtype=np.uint64)
+                h2 = _mix(elements * np.uint64(_ODD[2])).sum(dtype=np.uint64)
+                rows.append((len(elements), h1.view(np.int64), h2.view(np.int64)))
+                held.append((elements >> np.uint64(64 - COUNT_BITS)).astype(np.int32))
+                size += len(elements)
+                if size > 1_000_000:
+                    counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
+                    held, size = [], 0
+            if size:
+                counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
+            out = pd.DataFrame(rows, columns=["n", "h1", "h2"]).assign(piece=None, counts=None)
+            out.insert(0, "doc", batch["doc"].to_numpy())
+            yield out
         pieces = [(i, part.tobytes()) for i, part in enumerate(np.split(counts, PIECES)) if part.any()]
         if pieces:
             yield pd.DataFrame(pieces, columns=["piece", "counts"]).assign(doc=None, n=0, h1=0, h2=0)[columns]
