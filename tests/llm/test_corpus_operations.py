@@ -316,11 +316,48 @@ def test_common_names_and_phrases_are_no_leaks(spark):
 
 
 def test_next_byte_probabilities_sum_to_one(spark):
-    model = ppm.train_model(documents(spark, ["abracadabra", "abrac", "cadabra", None]))
-    for context in (b"abra", b"\xff\xff\xff\xff", b"zzzz", b"dabr", b"xxca"):
-        start = int.from_bytes(context, "big") << 8
-        packed = np.array([start + s for s in range(256)], np.uint64)
-        assert (10 ** model.branch_scores(packed)).sum() == pytest.approx(1)
+    counts = ppm.branch_counts(documents(spark, ["abracadabra", "abrac", "cadabra", None]))
+    contexts = [b"abra", b"\xff\xff\xff\xff", b"zzzz", b"dabr", b"xxca"]
+    wanted = [((int.from_bytes(c, "big") << 8) + s,) for c in contexts for s in range(256)]
+    sums = collections.Counter()
+    for r in ppm.branch_scores(counts, spark.createDataFrame(wanted, "branch long")).collect():
+        sums[r.branch >> 8] += 10**r.score
+    assert len(sums) == len(contexts) and list(sums.values()) == pytest.approx([1] * len(contexts))
+
+
+def matched_score(training, text):
+    """The log10 probability of ``text`` and its end, symbol by symbol from plain counts."""
+    seen = collections.defaultdict(collections.Counter)
+    for t in training:
+        t = [255] * ppm.ORDER + [*t, 255]
+        for i in range(ppm.ORDER, len(t)):
+            for order in range(ppm.ORDER + 1):
+                seen[tuple(t[i - order : i])][t[i]] += 1
+    score, text = 0.0, [255] * ppm.ORDER + [*text, 255]
+    for i in range(ppm.ORDER, len(text)):
+        excluded = set()
+        for order in range(ppm.ORDER, -1, -1):
+            left = {s: n for s, n in seen[tuple(text[i - order : i])].items() if s not in excluded}
+            whole = sum(left.values()) + len(left)
+            if text[i] in left:
+                score += math.log10(left[text[i]] / whole)
+                break
+            if left:
+                score += math.log10(len(left) / whole)
+            excluded |= set(left)
+        else:
+            score -= math.log10(256 - len(excluded))
+    return score
+
+
+@pytest.mark.parametrize("share", [1, 50, ppm.SHARE])
+def test_scores_follow_every_context_however_rare(spark, share):
+    rng = random.Random(5)
+    texts = [*odd_texts(), "a rare zebra quagga", "the quagga again", *(words(rng, 40) for _ in range(20)), "\U0001f993 ÿ\x00"]
+    docs = documents(spark, texts)
+    training = [ppm.text_bytes(t) for i, t in enumerate(texts) if i % 3]
+    scores = {r.doc_id: r.score for r in ppm.score_texts(docs, docs.where("doc_id % 3 <> 0"), share).collect()}
+    assert scores == pytest.approx({i: matched_score(training, ppm.text_bytes(t)) for i, t in enumerate(texts)})
 
 
 def test_text_scores_and_word_baseline(odd):

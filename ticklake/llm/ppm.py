@@ -6,11 +6,12 @@ shorter one, with the chance that the number of its distinct symbols suggests; s
 context are then excluded, since they are known not to come. An end mark closes each text, so the
 probabilities of all texts sum to one. The score of a text is its log10 probability.
 
-Counts cover every training text and are gathered in tasks, then by shuffles. The context trie keeps
-every branch that holds at least one in ``SHARE`` of all training bytes, at any size of corpus; so it
-has at most ``SHARE`` branches per order, and can be sent to all executors. What it leaves out
-counts towards the escapes. The same bound splits the words of the baseline: frequent ones are
-looked up in tasks, and only the others are joined with their counts by a shuffle.
+Counts cover every training text, and every branch of the context trie is kept, however rare. The
+score of a branch depends only on branches whose contexts end in the same bytes, so a shuffle by the
+last two bytes of the context brings together all that is needed, and at most 2**24 branches meet.
+Branches that hold at least one in ``SHARE`` of the training bytes are few at any size of corpus:
+their scores go to every task, which looks up most bytes of a text there. Each other branch is scored
+once and joined with the texts by a shuffle. The words of the baseline are split in the same way.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ticklake.llm.common import read_corpus
+from ticklake.llm.groups import whole_groups
 from ticklake.workspace import materialize
 
 ORDER = 4
 
-# A branch or word is kept in memory when it holds at least this share of the corpus, as one in SHARE.
+# A branch or word is looked up in tasks when it holds at least this share of the corpus, as one in
+# SHARE; others are joined by a shuffle. The share does not change results.
 SHARE = 1 << 20
 
 # Marks the end of a text, and fills the context before its start. It never occurs in UTF-8.
@@ -70,6 +72,16 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of ``n`` for each."""
+    if not len(keys):
+        return keys, n
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(n[order], starts)
+
+
 @dataclass
 class Level:
     """Contexts of one length. ``free`` and ``escape`` are the denominator and the escape's share of it
@@ -86,19 +98,16 @@ class Level:
 
 
 class PartialMatchModel:
-    """The pruned context trie, from branch counts of every order."""
+    """A context trie, or the part of one that predicts bytes after certain endings."""
 
-    def __init__(self, tables: list[pd.DataFrame]):
-        """``tables``: per order from 0, ``branch`` (context and symbol, packed), its count ``n``, and
-        the count ``total`` of its context with any symbol."""
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]):
+        """``tables``: per order from 0, the branches (context and symbol, packed) in order, and their counts."""
         self.levels: list[Level] = []
-        for order, table in enumerate(t for t in tables if len(t)):
-            table = table.sort_values("branch")
-            pairs, n = table["branch"].to_numpy(np.uint64), table["n"].to_numpy(np.float64)
-            contexts, first, of = np.unique(pairs >> np.uint64(8), return_index=True, return_inverse=True)
-            total = table["total"].to_numpy(np.float64)[first]
-            kinds, kept = np.bincount(of, minlength=len(contexts)), np.bincount(of, n, len(contexts))
-            level = Level(pairs, n, contexts, total + kinds, total - kept + kinds, np.zeros(0), np.zeros(0))
+        for order, (pairs, n) in enumerate(t for t in tables if len(t[0])):
+            contexts, of = np.unique(pairs >> np.uint64(8), return_inverse=True)
+            kinds = np.bincount(of, minlength=len(contexts)).astype(np.float64)
+            free = np.bincount(of, n, len(contexts)) + kinds
+            level = Level(pairs, n.astype(np.float64), contexts, free, kinds, np.zeros(0), np.zeros(0))
             if order:
                 lower = self.levels[-1]
                 mask = np.uint64((1 << 8 * order) - 1)
@@ -108,22 +117,6 @@ class PartialMatchModel:
                 level.rest_escape = lower.escape[below] - kinds
             self.levels.append(level)
         self.unseen = max(1, 256 - (len(self.levels[0].pairs) if self.levels else 0))
-        # The most frequent branches of the longest contexts get a slot each; others are looked up.
-        self.slot_keys = np.full(1 << SLOT_BITS, np.uint64(2**64 - 1))
-        self.slot_values = np.zeros(1 << SLOT_BITS, np.float32)
-        if not self.levels:
-            return
-        top = self.levels[-1]
-        by_count = np.argsort(top.counts, kind="stable")
-        slots = self._slots(top.pairs[by_count])
-        self.slot_keys[slots] = top.pairs[by_count]
-        self.slot_values[slots] = self.branch_scores(top.pairs[by_count])
-        # Equal slots keep the last key written; make values follow it.
-        self.slot_values = np.where(self.slot_keys == np.uint64(2**64 - 1), 0, self.branch_scores(self.slot_keys)).astype(np.float32)
-
-    @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        return ((keys * _SPREAD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def branch_scores(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each packed branch, given the bytes before it."""
@@ -151,16 +144,42 @@ class PartialMatchModel:
         scores[waiting] -= np.log10(self.unseen)
         return scores
 
-    def text_scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text with its end mark."""
+
+class FrequentBranches:
+    """Scores of the most frequent branches, for looking up the bytes of whole texts."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, scores: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.scores = keys[order], scores[order]
+        # Most lookups end in a slot. Equal slots keep the last key written, the most frequent one.
+        by_count = np.argsort(n[order], kind="stable")
+        self.slots = np.full(1 << SLOT_BITS, -1, np.int32)
+        self.slots[self._slots(self.keys[by_count])] = by_count
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys * _SPREAD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def text_scores(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Per text, end mark included: the summed scores of its frequent branches, its other branches,
+        and how often it holds each of those."""
         packed, starts = branches(texts)
-        slots = self._slots(packed)
-        scores = self.slot_values[slots].astype(np.float64)
-        missed = np.flatnonzero(self.slot_keys[slots] != packed)
-        if len(missed):
-            distinct, of = np.unique(packed[missed], return_inverse=True)
-            scores[missed] = self.branch_scores(distinct)[of]
-        return np.add.reduceat(scores, starts)
+        scores = np.zeros(len(packed))
+        missed = np.arange(len(packed))
+        if len(self.keys):
+            at = self.slots[self._slots(packed)]
+            hit = (at >= 0) & (self.keys[at] == packed)
+            scores[hit] = self.scores[at[hit]]
+            missed = np.flatnonzero(~hit)
+            at = _find(self.keys, packed[missed])
+            scores[missed[at >= 0]] = self.scores[at[at >= 0]]
+            missed = missed[at < 0]
+        text = (np.searchsorted(starts, missed, "right") - 1).astype(np.uint64)
+        width = np.uint64(8 * (ORDER + 1))
+        others, n = np.unique(text << width | packed[missed], return_counts=True)
+        cuts = np.searchsorted(others >> width, np.arange(1, len(texts), dtype=np.uint64))
+        others = (others & ((np.uint64(1) << width) - np.uint64(1))).view(np.int64)
+        return np.add.reduceat(scores, starts), np.split(others, cuts), np.split(n, cuts)
 
 
 def _in_pieces(texts, size: int = BYTES_AT_ONCE):
@@ -183,11 +202,7 @@ def branch_counts(texts: DataFrame) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged():
-            keys, n = np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held])
-            order = np.argsort(keys, kind="stable")
-            keys = keys[order]
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            return keys[starts], np.add.reduceat(n[order], starts)
+            return _summed(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
 
         for batch in batches:
             for texts in _in_pieces(batch["text"]):
@@ -205,18 +220,28 @@ def branch_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "branch long, n long").groupBy("branch").agg(F.sum("n").alias("n"))
 
 
-def train_model(texts: DataFrame) -> PartialMatchModel:
-    """The model of all rows of ``texts``. Without rows, every byte is equally likely."""
-    counts = materialize(branch_counts(texts), "branch-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    tables = []
-    for order in range(ORDER + 1):
-        mask = (1 << 8 * (order + 1)) - 1
-        of_order = counts.groupBy(F.col("branch").bitwiseAND(F.lit(mask)).alias("branch")).agg(F.sum("n").alias("n"))
-        context = Window.partitionBy(F.shiftright("branch", 8))
-        kept = of_order.withColumn("total", F.sum("n").over(context)).where(F.col("n") * SHARE >= total)
-        tables.append(kept.toPandas())
-    return PartialMatchModel(tables)
+def branch_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``branch`` and ``score`` for each distinct ``branch`` of ``wanted``: the log10 probability of its
+    last byte after the others, by a model of all ``counts``. Without counts, every byte is equally likely."""
+    ending = F.shiftright("branch", 8).bitwiseAND(F.lit(0xFFFF))
+    # At most 2**16 branches of one byte of context; longer contexts are at hand where their ending is.
+    short = counts.groupBy(F.col("branch").bitwiseAND(F.lit(0xFFFF)).alias("branch")).agg(F.sum("n").alias("n")).toPandas()
+    short = _summed(short["branch"].to_numpy(np.uint64), short["n"].to_numpy(np.int64))
+    shortest = _summed(short[0] & np.uint64(0xFF), short[1])
+    # Counts are at least 1, so 0 marks a wanted branch.
+    rows = counts.select("branch", "n").union(wanted.select("branch").distinct().select("branch", F.lit(0).cast("long")))
+
+    def score(batches):
+        for group in whole_groups(batches, ["ending"], 500_000):
+            branch, n = group["branch"].to_numpy(np.uint64), group["n"].to_numpy(np.int64)
+            keys, seen = np.sort(branch[n == 0]), n > 0
+            if len(keys):
+                masks = [np.uint64((1 << 8 * (order + 1)) - 1) for order in range(2, ORDER + 1)]
+                model = PartialMatchModel([shortest, short, *(_summed(branch[seen] & m, n[seen]) for m in masks)])
+                yield pd.DataFrame({"branch": keys.view(np.int64), "score": model.branch_scores(keys)})
+
+    grouped = rows.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+    return grouped.mapInPandas(score, "branch long, score double")
 
 
 def _word_keys(text: bytes) -> Counter:
@@ -253,20 +278,25 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, share: int = SHARE) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are words and one end per text. ``base_score`` is the log10 probability of the tokens by
     their frequency in ``training``, with one added to every count; ``n_known`` counts those that occur
     there. ``score`` is the log10 probability of the text by partial matching. Null texts are empty.
     Both tables need ``text``; other columns but ``doc_id`` are ignored, and repeated rows are scored
-    alike. With an empty ``training`` every token is unknown.
+    alike. With an empty ``training`` every token is unknown. ``share`` decides only which branches and
+    words are looked up in tasks, and which are joined.
     """
-    model = train_model(training)
+    branches_seen = materialize(branch_counts(training), "branch-counts")
+    total = branches_seen.agg(F.sum("n")).first()[0] or 0
+    often = branches_seen.where(F.col("n") * share >= total)
+    often = often.join(branch_scores(branches_seen, often), "branch").toPandas()
+    model = FrequentBranches(often["branch"].to_numpy(np.uint64), often["n"].to_numpy(), often["score"].to_numpy())
     counts = materialize(word_counts(training), "word-counts")
     sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = sums["n"] or 0, sums["v"]
-    frequent = counts.where(F.col("n") * SHARE >= tokens).toPandas()
+    frequent = counts.where(F.col("n") * share >= tokens).toPandas()
     known = dict(zip(frequent["word"].tolist(), np.log10(frequent["n"].to_numpy() + 1.0).tolist()))
     shared = docs.sparkSession.sparkContext.broadcast((model, known))
 
@@ -283,29 +313,40 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     rows.append((sum(words.values()), sum(n for n, _ in common), sum(n * x for n, x in common), [*rare], [*rare.values()]))
                 part = batch.iloc[at : at + len(texts)]
                 at += len(texts)
-                out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "log_counts", "rare", "rare_n"])
+                out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "log_counts", "words", "words_n"])
                 out.insert(0, "doc_id", part["doc_id"].to_numpy())
                 out.insert(0, "row", part["row"].to_numpy())
-                out["score"] = model.text_scores(texts)
+                out["score"], out["branches"], out["branches_n"] = model.text_scores(texts)
                 yield out
 
-    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_known long, log_counts double, rare array<long>, rare_n array<long>, score double"
+    schema = (
+        f"row long, doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_known long, log_counts double, "
+        "words array<long>, words_n array<long>, score double, branches array<long>, branches_n array<long>"
+    )
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     scored = materialize(rows.mapInPandas(score, schema), "text-scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("m"))
+
+    def rare(column: str, key: str) -> DataFrame:
+        pairs = scored.select("row", F.explode(F.arrays_zip(F.col(column).alias("key"), F.col(f"{column}_n").alias("m"))).alias("r"))
+        return pairs.select("row", F.col("r.key").alias(key), F.col("r.m").alias("m"))
+
+    of_words = rare("words", "word").join(counts.where(F.col("n") * share < tokens), "word")
+    of_branches = rare("branches", "branch").join(branch_scores(branches_seen, rare("branches", "branch")), "branch")
+    none = F.lit(0.0)
     rest = (
-        rare.join(counts.where(F.col("n") * SHARE < tokens), "word")
+        of_words.select("row", "m", (F.col("m") * F.log10(F.col("n") + 1)).alias("logs"), none.alias("scores"))
+        .union(of_branches.select("row", F.lit(0).cast("long"), none, F.col("m") * F.col("score")))
         .groupBy("row")
-        .agg(F.sum("m").alias("more"), F.sum(F.col("m") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        .agg(F.sum("m").alias("more"), F.sum("logs").alias("more_logs"), F.sum("scores").alias("more_scores"))
     )
-    logs = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
-    return scored.drop("rare", "rare_n").join(rest, "row", "left").select(
+    logs = F.col("log_counts") + F.coalesce("more_logs", none)
+    return scored.drop("words", "words_n", "branches", "branches_n").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_scores", none)).alias("score"),
     )
 
 
