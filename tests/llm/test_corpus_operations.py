@@ -215,6 +215,15 @@ def test_edited_copies_of_a_missing_original_are_grouped_in_full(spark):
     assert sorted(map(tuple, out.collect())) == brute_groups(texts, 3, 90)
 
 
+def test_outlines_differ_in_no_more_bits_than_sets_in_elements():
+    rng = np.random.default_rng(3)
+    for size, changed in [(0, 1), (5, 2), (300, 40), (5_000, 700)]:
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.r_[a[changed:], rng.integers(0, 2**63, changed, np.uint64)]
+        differing = sum(int(x).bit_count() for x in (similar_sets.outline(a) ^ similar_sets.outline(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b)) and not (similar_sets.outline(a) ^ similar_sets.outline(a[::-1])).any()
+
+
 def test_no_similar_sets_in_an_empty_table(spark):
     assert similar_sets.without_near_copies(documents(spark, ["a"]).limit(0)).count() == 0
 

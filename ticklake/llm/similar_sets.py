@@ -9,7 +9,9 @@ share an element among the first few of each, and small sets even two:
   their first elements.
 
 The size that divides them is the one that costs least, counted on the table itself. How far down the order
-a shared element stands bounds the intersection, which rules out most other candidates.
+a shared element stands bounds the intersection, which rules out most other candidates. So does an outline
+of each set, whose bits tell whether an odd number of elements fall on them: two outlines differ in at most as
+many bits as their sets differ in elements.
 
 Only groups are asked for, so links that join two groups are enough. Under each key, the set with the
 fewest rare elements before it is compared with the others first: of edited copies that is the one nearest
@@ -42,6 +44,9 @@ COUNT_BITS, PIECES = 20, 64
 # A set may be small when it has at most so many pairs of first elements.
 MOST_SUBSETS = 16
 
+# Columns of 64 bits that hold the outline of a set.
+OUTLINE = [f"outline{i}" for i in range(8)]
+
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
 
 
@@ -71,8 +76,15 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return mixed[first]
 
 
+def outline(elements: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of ``elements`` fall on it."""
+    size = 64 * len(OUTLINE)
+    falls = np.bincount((elements % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """Size and content hashes of each row's set.
+    """Size, content hashes and outline of each row's set.
 
     The counts of elements by hash travel in rows of their own, which have a ``piece`` and ``counts``.
     """
@@ -85,7 +97,7 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                 elements = shingles(text, words)
                 h1 = _mix(elements).sum(dtype=np.uint64)
                 h2 = _mix(elements * np.uint64(_ODD[2])).sum(dtype=np.uint64)
-                rows.append((len(elements), h1.view(np.int64), h2.view(np.int64)))
+                rows.append((len(elements), h1.view(np.int64), h2.view(np.int64), *outline(elements)))
                 held.append((elements >> np.uint64(64 - COUNT_BITS)).astype(np.int32))
                 size += len(elements)
                 if size > 1_000_000:
@@ -93,15 +105,16 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                     held, size = [], 0
             if size:
                 counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
-            out = pd.DataFrame(rows, columns=["n", "h1", "h2"]).assign(piece=None, counts=None)
+            out = pd.DataFrame(rows, columns=["n", "h1", "h2", *OUTLINE]).assign(piece=None, counts=None)
             out.insert(0, "doc", batch["doc"].to_numpy())
             yield out
         pieces = [(i, part.tobytes()) for i, part in enumerate(np.split(counts, PIECES)) if part.any()]
         if pieces:
-            yield pd.DataFrame(pieces, columns=["piece", "counts"]).assign(doc=None, n=0, h1=0, h2=0)[columns]
+            yield pd.DataFrame(pieces, columns=["piece", "counts"]).assign(doc=None, n=0, h1=0, h2=0, **dict.fromkeys(OUTLINE, 0))[columns]
 
-    columns = ["doc", "n", "h1", "h2", "piece", "counts"]
-    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long, piece int, counts binary")
+    columns = ["doc", "n", "h1", "h2", *OUTLINE, "piece", "counts"]
+    outlines = ", ".join(f"{c} long" for c in OUTLINE)
+    return docs.mapInPandas(describe, f"doc {dict(docs.dtypes)['doc']}, n long, h1 long, h2 long, {outlines}, piece int, counts binary")
 
 
 def element_counts(described: DataFrame) -> np.ndarray:
@@ -224,9 +237,12 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and places under a shared key of the rows ``a`` and ``b`` allow a link."""
+    """Whether sizes, places under a shared key and outlines of the rows ``a`` and ``b`` allow a link."""
     sizes = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    return sizes & ((100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.n") + F.col("b.n")))
+    both = F.col("a.n") + F.col("b.n")
+    places = (100 + percent) * F.least("a.room", "b.room") >= percent * both
+    differing = sum(F.bit_count(F.col(f"a.outline.{c}").bitwiseXOR(F.col(f"b.outline.{c}"))) for c in OUTLINE)
+    return sizes & places & ((100 + percent) * differing <= (100 - percent) * both)
 
 
 def _similar_groups(shared: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -253,7 +269,7 @@ def _similar_groups(shared: DataFrame, texts: DataFrame, words: int, percent: in
             # At first the set with the fewest elements before the shared one, later that of another component.
             place = [F.col("n") - F.col("room"), "doc"]
             order = place if turn == 0 else [F.xxhash64("component", F.lit(turn)), *place]
-            nearest = F.min_by(F.struct("doc", "n", "room", "component"), F.struct(*order))
+            nearest = F.min_by(F.struct("doc", "n", "room", "component", "outline"), F.struct(*order))
             others = unsettled.groupBy("key").agg(nearest.alias("nearest")).select("key", "nearest.*")
         met = unsettled.alias("a").join(others.alias("b"), "key")
         met = met.where((F.col("a.component") != F.col("b.component")) & _may_link(percent))
@@ -297,6 +313,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     boundary = size_boundary(shared, percent)
     large = 100 * F.col("n") >= percent * boundary
     shared = shared.where(F.when(F.col("pair"), F.col("n") < boundary).otherwise(large))
+    # Of repeated rows of a document, one outline is enough.
+    outlines = described.where("n > 0").groupBy("doc").agg(F.first(F.struct(*OUTLINE)).alias("outline"))
+    shared = materialize(shared.join(outlines, "doc"), "outlined-keys")
     components = _similar_groups(shared, distinct, words, percent)
 
     ends = components.select(F.col("node").alias("first"), "component")
