@@ -6,11 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import tables
-from ticklake.operators.upsert import latest_per_key, merge_rows
+from ticklake.operators.upsert import as_store_rows, latest_per_key, merge_rows
 from ticklake.operators.batches import prepared_arrivals
 from ticklake.plans.jobs import delete_from, save_into, write_store_copy
 from ticklake.sources.inputs import SERIES_DELETES_SCHEMA, read_arrivals, read_given_store
-from ticklake.sources.store import read_store, recover, stage, unpublished_runs
+from ticklake.sources.store import consistent_read, create_store, read_store, recover, stage, unpublished_runs
 from ticklake.tables import BAR, PART, TICK
 from ticklake.workspace import materialize
 
@@ -86,7 +86,6 @@ def test_recover_finishes_an_interrupted_save(spark, workdir):
 
 def test_consistent_read_hides_a_publish_in_progress(spark, workdir):
     from ticklake.operators.overview import overview
-    from ticklake.sources.store import consistent_read
 
     folder = tables("sf0.001")
     arrivals = read_arrivals(spark, folder, TICK)
@@ -116,3 +115,55 @@ def test_consistent_read_hides_a_publish_in_progress(spark, workdir):
     finished = sorted(summary(read_store(spark, expected_path, TICK)).collect())
     assert mixed != finished
     assert sorted(consistent_read(spark, path, TICK, summary).collect()) == finished
+
+
+def test_first_load_writes_each_row_once_and_saves_leave_no_staged_files(spark, workdir, monkeypatch):
+    from ticklake.sources import store
+
+    folder = tables("sf0.001")
+    path, expected = f"{workdir}/bars", f"{workdir}/expected"
+    arrivals = read_arrivals(spark, folder, BAR)
+    staged = {}
+
+    def remember(*args):
+        staged.update(files(args[4]))
+        return publish(*args)
+
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", remember)
+    store.create_store(spark, path, BAR)
+    assert save_into(spark, path, BAR, arrivals.limit(0), "Asia/Shanghai") == 0
+    count = save_into(spark, path, BAR, arrivals, "Asia/Shanghai")
+    assert count == len(glob.glob(f"{path}/part=*"))
+    # The very files that were staged are now the store's.
+    assert {os.path.basename(f): t for f, t in files(path).items()} == {os.path.basename(f): t for f, t in staged.items()}
+    first = rows(spark, path, BAR)
+
+    # Where folders can't be moved, partitions are written again, with the same result.
+    monkeypatch.setattr(store, "MOVES_FOLDERS", ())
+    save_into(spark, expected, BAR, arrivals, "Asia/Shanghai")
+    assert rows(spark, expected, BAR) == first
+
+    for _ in range(2):
+        save_into(spark, path, BAR, arrivals, "Asia/Shanghai")
+    assert rows(spark, path, BAR) == first
+    assert os.listdir(f"{path}/_staging") == []
+
+
+def test_recover_finishes_a_publish_that_moved_only_some_partitions(spark, workdir):
+    path = f"{workdir}/bars"
+    winners = latest_per_key(prepared_arrivals(read_arrivals(spark, tables("sf0.001"), BAR), BAR, "Asia/Shanghai"), BAR)
+    save_into(spark, path, BAR, read_arrivals(spark, tables("sf0.001"), BAR), "Asia/Shanghai")
+    expected = rows(spark, path, BAR)
+
+    other = f"{workdir}/others"
+    create_store(spark, other, BAR)
+    run, staging = stage(as_store_rows(winners, BAR), other, BAR)
+    for part in sorted(os.listdir(staging))[:40:2]:
+        if part.startswith("part="):
+            os.rename(f"{staging}/{part}", f"{other}/{part}")
+    assert sorted(consistent_read(spark, other, BAR, lambda s: s.groupBy(PART).count()).collect()) == sorted(
+        read_store(spark, path, BAR).groupBy(PART).count().collect()
+    )
+    assert recover(spark, other, BAR) == [run]
+    assert rows(spark, other, BAR) == expected

@@ -16,8 +16,15 @@ from pyspark.sql import types as T
 from ticklake.functions.times import partition_of
 from ticklake.operators.batches import missing_code, prepared_arrivals
 from ticklake.operators.delete import apply_deletes, delete_counts, flagged_partitions, replayed_store
-from ticklake.operators.upsert import PRIORITY, latest_per_key, merge_rows
-from ticklake.sources.store import read_store, recover, rewrite_partitions, tasks_for, write_new_store
+from ticklake.operators.upsert import PRIORITY, as_store_rows, latest_per_key, merge_rows
+from ticklake.sources.store import (
+    partition_folders,
+    read_store,
+    recover,
+    rewrite_partitions,
+    tasks_for,
+    write_new_store,
+)
 from ticklake.tables import PART, TableSpec
 from ticklake.workspace import materialize
 
@@ -58,10 +65,14 @@ def save_into(spark: SparkSession, path: str, spec: TableSpec, arrivals: DataFra
     """Upsert ``arrivals`` (arrival schema) into the store at ``path``; last write wins per key.
 
     Batches with a missing code are skipped whole. Returns the number of partitions rewritten;
-    0 means nothing was written.
+    0 means that no row was written. A first load into an empty store has nothing to merge with, so its
+    rows go straight to the new partitions.
     """
     recover(spark, path, spec)
-    winners = materialize(latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec), f"winners-{spec.name}")
+    winners = latest_per_key(prepared_arrivals(arrivals, spec, db_tz), spec)
+    if not partition_folders(spark, path):
+        return rewrite_partitions(as_store_rows(winners, spec), path, spec)
+    winners = materialize(winners, f"winners-{spec.name}")
     parts = _parts(winners)
     if not parts:
         return 0

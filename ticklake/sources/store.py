@@ -7,12 +7,15 @@ touches, whole, and leaves every other partition and its files alone. A rewrite
    ``<store>/_staging/<run>``. Reading the old partitions and writing the new ones never touch
    the same files, and the staged table cuts the lineage, so a lost executor recomputes from
    written files rather than from the inputs.
-2. **Publish.** The staged partitions replace their originals through a dynamic partition
-   overwrite, which leaves untouched partitions as they are.
+2. **Publish.** Staged partitions that the store lacks are moved into it, where the file system
+   moves a folder in one step, so their rows are not written again. The others replace their
+   originals through a dynamic partition overwrite, which leaves untouched partitions as they are.
+   The staged files are then removed.
 
 Each step appends a line to ``<store>/_journal``. A publish that stopped midway can leave a
 partition replaced, old, or missing; :func:`recover` publishes every staged run that has no
-``published`` line again. Publishing is idempotent, so repeating it is always safe.
+``published`` line again. A partition is moved whole or not at all, and what was moved is no longer
+staged, so repeating a publish is always safe.
 
 Names starting with ``_`` are invisible to Spark's readers, so neither folder shows in the
 table. One writer per store at a time is assumed.
@@ -31,6 +34,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +63,25 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# File systems that move a folder in one step. Object stores copy its files one by one instead.
+MOVES_FOLDERS = ("file", "hdfs", "viewfs")
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and ``path`` as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders of the store at ``path``, bounded by the calendar span."""
+    files, root = _file_system(spark, path)
+    if not files.exists(root):
+        return []
+    names = (entry.getPath().getName() for entry in files.listStatus(root))
+    return sorted(name for name in names if name.startswith(f"{PART}="))
+
+
 def create_store(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Create an empty store with the full schema when none exists; an existing one is untouched."""
     empty = spark.createDataFrame([], spec.partitioned_schema)
@@ -129,24 +152,42 @@ def stage(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None)
     return run, staging
 
 
+def _move_new_partitions(spark: SparkSession, path: str, staging: str) -> None:
+    """Move staged partitions that the store lacks to their place, if that takes one step each."""
+    files, _ = _file_system(spark, path)
+    if files.getUri().getScheme() not in MOVES_FOLDERS:
+        return
+    for name in sorted(set(partition_folders(spark, staging)) - set(partition_folders(spark, path))):
+        source, target = _file_system(spark, f"{staging}/{name}")[1], _file_system(spark, f"{path}/{name}")[1]
+        if not files.rename(source, target):
+            raise OSError(f"could not move {staging}/{name} to {path}/{name}")
+
+
 def publish(spark: SparkSession, path: str, spec: TableSpec, run: str, staging: str) -> None:
-    """Replace the store's partitions with the staged ones; other partitions stay as they are."""
-    staged = spark.read.schema(spec.partitioned_schema).parquet(staging)
-    (
-        staged.sortWithinPartitions(PART, *spec.key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+    """Put the staged partitions in the place of the store's; other partitions stay as they are."""
+    _move_new_partitions(spark, path, staging)
+    if partition_folders(spark, staging):
+        staged = spark.read.schema(spec.partitioned_schema).parquet(staging)
+        (
+            staged.sortWithinPartitions(PART, *spec.key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART)
+            .parquet(path)
+        )
     _journal(spark, path, run, "published", staging)
 
 
-def rewrite_partitions(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> str:
-    """Stage and publish ``rows`` as the new content of the partitions they cover."""
+def rewrite_partitions(rows: DataFrame, path: str, spec: TableSpec, tasks: int | None = None) -> int:
+    """Stage and publish ``rows`` as the new content of the partitions they cover, then remove the
+    staged files. Returns the number of partitions."""
+    spark = rows.sparkSession
     run, staging = stage(rows, path, spec, tasks)
-    publish(rows.sparkSession, path, spec, run, staging)
-    return run
+    count = len(partition_folders(spark, staging))
+    publish(spark, path, spec, run, staging)
+    files, folder = _file_system(spark, staging)
+    files.delete(folder, True)
+    return count
 
 
 def unpublished_runs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
@@ -176,18 +217,15 @@ def current_view(spark: SparkSession, path: str, spec: TableSpec, lines: tuple)
     """
     published = {run for run, state, _ in lines if state == "published"}
     pending = sorted({(run, staging) for run, state, staging in lines if state == "staged" and run not in published})
+    # Staging folders are listed before the store: a partition moved meanwhile is then in both lists, and
+    # reading its old place fails, instead of being in neither.
+    staged = {staging: read_store(spark, staging, spec) for _, staging in pending}
     store = read_store(spark, path, spec)
-    if not pending:
-        return store
-    owner = {}
-    for run, staging in pending:
-        staged = spark.read.schema(spec.partitioned_schema).parquet(staging)
-        for row in staged.select(PART).distinct().collect():
-            owner[row[0]] = staging
-    view = store.where(~F.col(PART).isin(list(owner)))
+    owner = {row[0]: staging for staging, rows in staged.items() for row in rows.select(PART).distinct().collect()}
+    view = store.where(~F.col(PART).isin(list(owner))) if owner else store
     for staging in sorted(set(owner.values())):
         parts = [p for p, s in owner.items() if s == staging]
-        view = view.unionByName(read_store(spark, staging, spec, parts))
+        view = view.unionByName(staged[staging].where(F.col(PART).isin(parts)))
     return view
 
 
@@ -206,8 +244,11 @@ def consistent_read(
         before = journal_lines(spark, path)
         try:
             result = materialize(query(current_view(spark, path, spec, before)), "consistent-read")
-        except Exception as error:  # a file listed before a publish replaced it
-            if "FILE_NOT_EXIST" not in str(error) and "FileNotFound" not in str(error):
+        except Exception as error:
+            # A file listed before a publish replaced or moved it, or a staging folder removed after one.
+            replaced = "FILE_NOT_EXIST" in str(error) or "FileNotFound" in str(error)
+            removed = "PATH_NOT_FOUND" in str(error) and journal_lines(spark, path) != before
+            if not replaced and not removed:
                 raise
             continue
         if journal_lines(spark, path) == before:
