@@ -9,6 +9,8 @@ import pytest
 from conftest import tables
 from duckdb_compare import differences
 from ticklake.operators.backtest import breakout_results
+from ticklake.operators.books import order_slippage
+from ticklake.operators.continuous import continuous_bars
 from ticklake.operators.gaps import interval_gaps
 from ticklake.operators.neighbours import as_of_join, with_previous
 from ticklake.operators.resample import bars_from_ticks
@@ -20,6 +22,9 @@ CASES = {
     "build_bars_from_ticks": (analyses.build_bars_from_ticks, analyses.BUILD_BARS_FROM_TICKS_SQL),
     "bar_interval_gaps": (analyses.bar_interval_gaps, analyses.BAR_INTERVAL_GAPS_SQL),
     "breakout_backtest": (analyses.breakout_backtest, analyses.BREAKOUT_BACKTEST_SQL),
+    "market_order_slippage": (analyses.market_order_slippage, analyses.MARKET_ORDER_SLIPPAGE_SQL),
+    "continuous_futures_bars": (analyses.continuous_futures_bars, analyses.CONTINUOUS_FUTURES_BARS_SQL),
+    "momentum_portfolio_backtest": (analyses.momentum_portfolio_backtest, analyses.MOMENTUM_PORTFOLIO_BACKTEST_SQL),
 }
 
 
@@ -138,3 +143,28 @@ def test_backtest_equals_the_rule_applied_bar_by_bar(spark, chunk_bars):
     assert len(got) == 6
     for r in got:
         assert tuple(r)[4:] == backtested(prices[r["symbol"]], r["window_bars"])
+
+
+def test_orders_take_book_levels_in_turn(spark):
+    book = {"bid_price_1": 9.0, "ask_price_1": 11.0, "ask_volume_1": 4.0, "ask_price_2": float("nan"), "ask_volume_2": 50.0}
+    book |= {"ask_price_3": 12.0, "ask_volume_3": 6.0, "bid_volume_1": None}
+    ticks = [
+        {"symbol": "a", "exchange": "X", "datetime": at("2024-01-02 09:00"), **book},
+        {"symbol": "a", "exchange": "X", "datetime": at("2024-01-02 09:01"), **book, "ask_volume_3": 5.0},
+        {"symbol": "a", "exchange": "X", "datetime": at("2024-01-02 09:02"), **book, "bid_price_1": 0.0},
+    ]
+    got = {(r.side, r.order_volume): r[4:] for r in order_slippage(rows_of(spark, TICK, ticks), (10, 100)).collect()}
+    assert got["buy", 10] == (2, 1, pytest.approx((4 * 11 + 6 * 12) / 10 - 10))
+    assert got["buy", 100] == got["sell", 10] == got["sell", 100] == (2, 0, None)
+
+
+def test_continuous_history_has_no_jump_where_contracts_change(spark):
+    def bar(symbol, day, close, interest):
+        prices = dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), close)
+        return {"symbol": symbol, "exchange": "X", "interval": "d", "datetime": at(day), "open_interest": interest, **prices}
+
+    bars = [bar("c2401", "2024-01-02", 100.0, 9.0), bar("c2402", "2024-01-02", 110.0, 9.0), bar("c2402", "2024-01-03", 220.0, 5.0)]
+    bars += [bar("c2401x", "2024-01-03", 1.0, 99.0), bar("c2403", "2024-01-04", 110.0, 1.0)]
+    got = [(r.symbol, r.close_price, r.adjustment) for r in continuous_bars(rows_of(spark, BAR, bars)).orderBy("datetime").collect()]
+    # The first ratio is 220 / 100 and the second 110 / 220.
+    assert got == [("c2401", pytest.approx(110.0), pytest.approx(1.1)), ("c2402", 110.0, 0.5), ("c2403", 110.0, 1.0)]

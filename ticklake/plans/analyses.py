@@ -1,4 +1,5 @@
-"""Analyses of stored market data: quotes for bars, bars from ticks, gaps, and a backtest.
+"""Analyses of stored market data: quotes for bars, bars from ticks, gaps, order costs, continuous
+futures, and backtests.
 
 Each takes a session and the folder of input tables, and returns a DataFrame.
 """
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from ticklake.functions.flags import live
 from ticklake.functions.times import DEFAULT_DB_TZ
 from ticklake.operators.backtest import breakout_results
+from ticklake.operators.books import order_slippage
+from ticklake.operators.continuous import continuous_bars
 from ticklake.operators.gaps import interval_gaps
+from ticklake.operators.momentum import momentum_results
 from ticklake.operators.neighbours import as_of_join
 from ticklake.operators.resample import bars_from_ticks
 from ticklake.plans import sqlparts as sql
@@ -55,6 +59,24 @@ def breakout_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return breakout_results(read_given_store(spark, folder, BAR))
 
 
+def market_order_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    """What market orders of 10, 100 and 1000 lose against the mid price on the books of all live stored ticks,
+    as the slippage setting of backtests."""
+    return order_slippage(read_given_store(spark, folder, TICK))
+
+
+def continuous_futures_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars of successive futures contracts as one back-adjusted history per exchange, for backtests
+    longer than one contract's life."""
+    return continuous_bars(read_given_store(spark, folder, BAR))
+
+
+def momentum_portfolio_backtest(spark: SparkSession, folder: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+    """A monthly portfolio that buys the fifth of all instruments that rose most in a year and sells the
+    weakest fifth short."""
+    return momentum_results(read_given_store(spark, folder, BAR), db_tz)
+
+
 # DuckDB statements of what the queries above return, over the input tables.
 
 BAR_START_QUOTES_SQL = f"""SELECT b.symbol, b.exchange, b.interval, b.datetime, b.open_price, t.datetime AS tick_datetime,
@@ -119,3 +141,70 @@ BREAKOUT_BACKTEST_SQL = f"""WITH counted AS (
   SELECT *, row_number() OVER (PARTITION BY symbol, exchange, interval ORDER BY datetime) AS n
   FROM bar_store WHERE NOT deleted AND isfinite(high_price) AND isfinite(low_price) AND isfinite(close_price))
 {' UNION ALL '.join(map(_backtest_sql, (10, 20, 55)))}"""
+
+
+def _levels_sql(side: str, book: str) -> str:
+    prices, volumes = (", ".join(f"{book}_{kind}_{i}" for i in range(1, 6)) for kind in ("price", "volume"))
+    return f"""SELECT symbol, exchange, datetime, mid, '{side}' AS side, unnest([1, 2, 3, 4, 5]) AS level,
+  unnest([{prices}]) AS price, unnest([{volumes}]) AS volume FROM counted"""
+
+
+MARKET_ORDER_SLIPPAGE_SQL = f"""WITH counted AS (
+  SELECT *, (bid_price_1 + ask_price_1) / 2 AS mid FROM tick_store
+  WHERE NOT deleted AND isfinite(bid_price_1) AND bid_price_1 > 0 AND isfinite(ask_price_1) AND ask_price_1 > 0),
+levels AS ({_levels_sql('buy', 'ask')} UNION ALL {_levels_sql('sell', 'bid')}),
+usable AS (
+  SELECT *, coalesce(isfinite(price) AND price > 0 AND isfinite(volume) AND volume > 0, false) AS ok FROM levels),
+orders AS (
+  SELECT * REPLACE (CASE WHEN ok THEN volume ELSE 0 END AS volume, CASE WHEN ok THEN price ELSE 0 END AS price)
+  FROM usable, (SELECT unnest([10, 100, 1000]) AS order_volume)),
+taken AS (
+  SELECT *, greatest(0, least(volume, order_volume - coalesce(sum(volume) OVER (
+    PARTITION BY symbol, exchange, datetime, side, order_volume ORDER BY level
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS part FROM orders),
+fills AS (
+  SELECT symbol, exchange, side, order_volume, sum(part) >= order_volume AS filled,
+    sum(part * price) / order_volume - any_value(mid) AS loss
+  FROM taken GROUP BY symbol, exchange, datetime, side, order_volume)
+SELECT symbol, exchange, side, order_volume, count(*) AS tick_count, count(*) FILTER (WHERE filled) AS filled_count,
+  avg(CASE side WHEN 'buy' THEN loss ELSE -loss END) FILTER (WHERE filled) AS slippage
+FROM fills GROUP BY ALL"""
+
+CONTINUOUS_FUTURES_BARS_SQL = """WITH counted AS (
+  SELECT * FROM bar_store
+  WHERE NOT deleted AND interval = 'd' AND regexp_full_match(symbol, '[A-Za-z]+[0-9]{4}') AND isfinite(open_interest)
+    AND isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price) AND isfinite(close_price)
+    AND least(open_price, high_price, low_price, close_price) > 0),
+leaders AS (
+  SELECT *, lag(symbol) OVER (PARTITION BY exchange ORDER BY datetime) AS old FROM (
+    SELECT * FROM counted
+    QUALIFY row_number() OVER (PARTITION BY exchange, datetime ORDER BY open_interest DESC, symbol) = 1)),
+ratios AS (
+  SELECT l.*, CASE WHEN l.old <> l.symbol THEN l.close_price / (
+    SELECT arg_max(c.close_price, c.datetime) FROM counted c
+    WHERE c.exchange = l.exchange AND c.symbol = l.old AND c.datetime <= l.datetime) END AS ratio
+  FROM leaders l),
+scaled AS (
+  SELECT *, coalesce(product(ratio) OVER (
+    PARTITION BY exchange ORDER BY datetime ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment
+  FROM ratios)
+SELECT exchange, datetime, symbol, open_price * adjustment AS open_price, high_price * adjustment AS high_price,
+  low_price * adjustment AS low_price, close_price * adjustment AS close_price, volume, open_interest, adjustment
+FROM scaled"""
+
+MOMENTUM_PORTFOLIO_BACKTEST_SQL = f"""WITH closes AS (
+  SELECT symbol, exchange, CAST(date_trunc('month', {_LOCAL}) AS DATE) AS month, arg_max(close_price, datetime) AS close
+  FROM bar_store WHERE NOT deleted AND interval = 'd' AND isfinite(close_price) AND close_price > 0 GROUP BY ALL),
+ranked AS (
+  SELECT c.month, coalesce(n.close / c.close - 1, 0) AS moved, count(*) OVER (PARTITION BY c.month) AS size,
+    row_number() OVER (PARTITION BY c.month ORDER BY c.close / p.close DESC, c.symbol, c.exchange) AS place
+  FROM closes c
+  JOIN closes p ON p.symbol = c.symbol AND p.exchange = c.exchange AND p.month = c.month - INTERVAL 12 MONTH
+  LEFT JOIN closes n ON n.symbol = c.symbol AND n.exchange = c.exchange AND n.month = c.month + INTERVAL 1 MONTH),
+months AS (
+  SELECT month, size AS ranked_count, size // 5 AS held_count,
+    coalesce(avg(moved) FILTER (WHERE place <= size // 5), 0) AS long_return,
+    coalesce(avg(moved) FILTER (WHERE place > size - size // 5), 0) AS short_return
+  FROM ranked GROUP BY month, size)
+SELECT *, long_return - short_return AS profit, sum(long_return - short_return) OVER (ORDER BY month) AS total_profit
+FROM months"""
