@@ -262,6 +262,14 @@ def test_archives_round_trip(spark, workdir):
         assert (bytes(rows[i].payload) == payload) if last == i else rows[i].payload is None
 
 
+def test_archives_keep_every_payload_of_a_repeated_page(spark, workdir):
+    pages = [(1, "u", "same"), (1, "u", "only here"), (2, "u", "same"), (2, "u", "same"), (1, "u", "same")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{workdir}/c")
+    got = [(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, f"{workdir}/c").collect()]
+    expected = [("1", "2", None), ("1", "2", None), ("1", None, b"only here"), ("2", None, b"same"), ("2", None, b"same")]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 QUESTION = "while Anna walked slowly along the river for 12 km and then Anna rested quietly under a tree until evening came"
 
 

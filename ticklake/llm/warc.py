@@ -72,7 +72,7 @@ def record(page_id: str, url: str, payload: bytes, refers_to: str | None, date:
 
 
 def _revisits(facts: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload another, larger page id holds too."""
+    """``page_id``, ``digest`` and ``refers_to`` of the payloads that another, larger page id holds too."""
     shared = (
         facts.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("digest", "payload_bytes")
@@ -80,7 +80,7 @@ def _revisits(facts: DataFrame, least_bytes: int) -> DataFrame:
         .where("least <> refers_to")
         .drop("least")
     )
-    return join_small(facts, shared, ["digest", "payload_bytes"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    return join_small(facts, shared, ["digest", "payload_bytes"]).where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(
@@ -96,7 +96,8 @@ def write_archives(
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The payload is ``html``
     in UTF-8; null is empty. Payloads of at least ``least_revisit_bytes`` that several pages share are
     stored once. A null url is written as empty. Rows without a ``page_id`` raise an error, since a
-    record needs an id; repeated rows give repeated records. An empty table writes no file.
+    record needs an id; repeated rows give repeated records, and pages of one id with different payloads
+    each keep their own. An empty table writes no file.
     ``date`` is the time of capture put on every record.
     """
     spark = pages.sparkSession
@@ -116,18 +117,22 @@ def write_archives(
     def shard(ids: pd.Series) -> pd.Series:
         return ids.map(lambda i: bisect_right(bounds, i)).astype("int32")
 
-    # Marks of revisits sort right before the row of their page, so one shuffle brings both together.
-    marks = _revisits(facts, least_revisit_bytes).select("page_id", F.lit(0).alias("row"), F.col("refers_to").cast("string"), F.lit(None), F.lit(None))
-    rows = pages.select("page_id", F.lit(1).alias("row"), F.lit(None).cast("string").alias("refers_to"), "url", "html")
-    both = rows.unionByName(marks.toDF("page_id", "row", "refers_to", "url", "html"))
-    sharded = both.withColumn("shard", shard("page_id")).repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "row")
+    # Marks of revisits sort right before the rows of their page and payload, so one shuffle brings both together.
+    columns = ["page_id", "digest", "row", "refers_to", "url", "html"]
+    marks = _revisits(facts, least_revisit_bytes).select(
+        "page_id", "digest", F.lit(0), F.col("refers_to").cast("string"), F.lit(None), F.lit(None)
+    )
+    rows = pages.select("page_id", F.sha1(html), F.lit(1), F.lit(None).cast("string"), "url", "html")
+    both = rows.toDF(*columns).unionByName(marks.toDF(*columns))
+    sharded = both.withColumn("shard", shard("page_id")).repartition(shards, "shard")
+    sharded = sharded.sortWithinPartitions("shard", "page_id", "digest", "row", "url")
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
 
     def write(batches):
         store, root = fs.FileSystem.from_uri(temporary)
         attempt = f"{root}/{uuid.uuid4().hex}"
         store.create_dir(attempt, recursive=True)
-        out, entry, current, number, mark = None, {}, None, 0, (None, None)
+        out, entry, current, number, mark = None, {}, None, 0, (None, None, None)
 
         def close():
             out.close()
@@ -136,7 +141,7 @@ def write_archives(
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.row == 0:
-                    mark = (row.page_id, row.refers_to)
+                    mark = (row.page_id, row.digest, row.refers_to)
                     continue
                 if out is not None and (row.shard != current or entry["bytes"] >= file_bytes):
                     yield close()
@@ -149,7 +154,7 @@ def write_archives(
                     entry = {"file": name, "temporary": f"{attempt}/{name}", "records": 0, "bytes": 0}
                     entry["first_page"] = str(row.page_id)
                     number += 1
-                refers_to = mark[1] if mark[0] == row.page_id else None
+                refers_to = mark[2] if mark[:2] == (row.page_id, row.digest) else None
                 data = record(str(row.page_id), row.url or "", (row.html or "").encode("utf-8", "replace"), refers_to, date)
                 out.write(data)
                 entry |= {"records": entry["records"] + 1, "bytes": entry["bytes"] + len(data), "last_page": str(row.page_id)}
