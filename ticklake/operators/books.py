@@ -18,17 +18,30 @@ def _positive(name: str) -> Column:
     return F.coalesce((F.col(name) > 0) & (F.col(name) < float("inf")), F.lit(False))
 
 
+def _with_usable_levels(ticks: DataFrame) -> DataFrame:
+    """Per book and level: ``price``, ``volume`` and the volume ``before`` it, with 0 for unusable levels."""
+    levels = [(book, level) for book in ("bid", "ask") for level in LEVELS]
+    usable = []
+    for book, level in levels:
+        price, volume = f"{book}_price_{level}", f"{book}_volume_{level}"
+        both = _positive(price) & _positive(volume)
+        usable += [F.when(both, F.col(c)).otherwise(0.0).alias(c) for c in (price, volume)]
+    before = [sum((F.col(f"{book}_volume_{i}") for i in range(1, level)), F.lit(0.0)) for book, level in levels]
+    named = [column.alias(f"{book}_before_{level}") for column, (book, level) in zip(before, levels)]
+    return ticks.select(*TICK.series, "mid", *usable).select("*", *named)
+
+
 def _slippage(side: str, size: int) -> Column:
     """Average price of an order against the mid price, null where the book does not fill it."""
     book = "ask" if side == "buy" else "bid"
-    filled = cost = F.lit(0.0)
+    cost = F.lit(0.0)
     for level in LEVELS:
-        price, volume = f"{book}_price_{level}", f"{book}_volume_{level}"
-        taken = F.when(_positive(price) & _positive(volume), F.least(F.col(volume), size - filled)).otherwise(0.0)
-        cost = cost + F.when(taken > 0, taken * F.col(price)).otherwise(0.0)
-        filled = filled + taken
+        left = F.greatest(size - F.col(f"{book}_before_{level}"), F.lit(0.0))
+        cost = cost + F.least(F.col(f"{book}_volume_{level}"), left) * F.col(f"{book}_price_{level}")
     loss = cost / size - F.col("mid")
-    return F.when(filled >= size, loss if side == "buy" else -loss)
+    last = LEVELS[-1]
+    filled = F.col(f"{book}_before_{last}") + F.col(f"{book}_volume_{last}") >= size
+    return F.when(filled, loss if side == "buy" else -loss)
 
 
 def order_slippage(ticks: DataFrame, sizes: Sequence[int] = (10, 100, 1000)) -> DataFrame:
@@ -42,7 +55,7 @@ def order_slippage(ticks: DataFrame, sizes: Sequence[int] = (10, 100, 1000)) ->
     tried = ticks.where(live() & _positive("bid_price_1") & _positive("ask_price_1"))
     tried = tried.withColumn("mid", (F.col("bid_price_1") + F.col("ask_price_1")) / 2)
     orders = [(side, size) for side in ("buy", "sell") for size in sizes]
-    measured = tried.select(*TICK.series, *[_slippage(*order).alias("{}_{}".format(*order)) for order in orders])
+    measured = _with_usable_levels(tried).select(*TICK.series, *[_slippage(*order).alias("{}_{}".format(*order)) for order in orders])
     results = [
         F.struct(
             F.lit(side).alias("side"),

@@ -17,14 +17,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, set up for ``checkpoint()`` too."""
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        folder = tempfile.mkdtemp(prefix="ticklake-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+    if not folder and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ticklake-"))
+    return (folder or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
