@@ -167,3 +167,32 @@ def test_recover_finishes_a_publish_that_moved_only_some_partitions(spark, workd
     )
     assert recover(spark, other, BAR) == [run]
     assert rows(spark, other, BAR) == expected
+
+
+def test_save_moves_staged_files_in_place_of_its_own_and_overwrites_those_of_others(spark, workdir, monkeypatch):
+    from ticklake.sources import store
+
+    folder, path = tables("sf0.001"), f"{workdir}/bars"
+    arrivals = read_arrivals(spark, folder, BAR)
+    requests = spark.createDataFrame([(1, 1, "bar", *arrivals.select(*BAR.series).dropna().first())], SERIES_DELETES_SCHEMA)
+    staged = []
+
+    def remember(*args):
+        staged.append({os.path.basename(f) for f in files(args[4])})
+        return publish(*args)
+
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", remember)
+    write_store_copy(read_given_store(spark, folder, BAR), path, BAR)
+    save_into(spark, path, BAR, arrivals, "Asia/Shanghai")
+    assert staged[-1] and staged[-1] <= {os.path.basename(f) for f in files(path)}
+    saved = rows(spark, path, BAR)
+    delete_from(spark, path, BAR, requests, f"{workdir}/counts")
+    assert staged[-1] and staged[-1] <= {os.path.basename(f) for f in files(path)}
+
+    # As in a process that wrote none of these files.
+    monkeypatch.setattr(store, "_written", set())
+    save_into(spark, path, BAR, arrivals, "Asia/Shanghai")
+    assert not staged[-1] & {os.path.basename(f) for f in files(path)}
+    again = rows(spark, path, BAR)
+    assert len(again) == len(saved) and os.listdir(f"{path}/_staging") == []
