@@ -196,3 +196,19 @@ def test_save_moves_staged_files_in_place_of_its_own_and_overwrites_those_of_oth
     assert not staged[-1] & {os.path.basename(f) for f in files(path)}
     again = rows(spark, path, BAR)
     assert len(again) == len(saved) and os.listdir(f"{path}/_staging") == []
+
+
+def test_consistent_read_is_not_repeated_for_a_rewrite_that_replaces_none_of_its_files(spark, workdir):
+    folder, path = tables("sf0.001"), f"{workdir}/bars"
+    write_store_copy(read_given_store(spark, folder, BAR), path, BAR)
+    reads = []
+
+    def count(store):
+        reads.append(store)
+        if len(reads) < 3:
+            stage(read_store(spark, path, BAR).limit(1), path, BAR)
+        return store.groupBy().count()
+
+    expected = read_store(spark, path, BAR).count()
+    assert consistent_read(spark, path, BAR, count).first()[0] == expected
+    assert len(reads) == 1
