@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from conftest import tables
 from ticklake.operators.upsert import as_store_rows, latest_per_key, merge_rows
 from ticklake.operators.batches import prepared_arrivals
-from ticklake.plans.jobs import delete_from, save_into, write_store_copy
-from ticklake.sources.inputs import SERIES_DELETES_SCHEMA, read_arrivals, read_given_store
+from ticklake.plans.jobs import delete_from, replay_into, save_into, write_store_copy
+from ticklake.sources.inputs import SERIES_DELETES_SCHEMA, read_arrivals, read_given_store, read_series_deletes
 from ticklake.sources.store import consistent_read, create_store, read_store, recover, stage, unpublished_runs
 from ticklake.tables import BAR, PART, TICK
 from ticklake.workspace import materialize
@@ -212,3 +212,36 @@ def test_consistent_read_is_not_repeated_for_a_rewrite_that_replaces_none_of_its
     expected = read_store(spark, path, BAR).count()
     assert consistent_read(spark, path, BAR, count).first()[0] == expected
     assert len(reads) == 1
+
+
+def test_save_and_replay_read_incoming_rows_once_to_count_and_once_to_write(spark, workdir):
+    folder, path = tables("sf0.001"), f"{workdir}/bars"
+    write_store_copy(read_given_store(spark, folder, BAR), path, BAR)
+    arrivals, reads = read_arrivals(spark, folder, BAR), spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        reads.add(1)
+        return row
+
+    counted = spark.createDataFrame(arrivals.rdd.map(noted), BAR.arrival_schema)
+    save_into(spark, path, BAR, counted, "Asia/Shanghai")
+    assert reads.value == 2 * arrivals.count()
+    replay_into(spark, path, BAR, counted, read_series_deletes(spark, folder, BAR), "Asia/Shanghai")
+    assert reads.value == 4 * arrivals.count()
+
+
+def test_a_large_partition_is_split_evenly_and_keys_stay_together(spark, monkeypatch):
+    from ticklake.sources import store
+
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 1000)
+    # Made-up ticks for the test: nine in ten fall on one day, every key comes twice, one row has no time.
+    made = spark.range(5000).crossJoin(spark.range(2).select(F.col("id").alias("copy"))).selectExpr(
+        "concat('S', id % 700) AS symbol", "'X' AS exchange",
+        "timestamp_ntz'2024-01-05' + make_dt_interval(if(id % 10 = 0, id % 7, 0), id % 24, 0, id) AS datetime",
+    )
+    made = made.unionByName(made.limit(1).withColumn("datetime", F.lit(None).cast("timestamp_ntz")))
+    rows = made.withColumn(PART, F.to_date("datetime"))
+    tasks = store.dealt_out(rows, TICK, store.rows_per_partition(rows)).withColumn("_ran", F.spark_partition_id())
+    sizes = [r["count"] for r in tasks.groupBy("_ran").count().collect()]
+    assert sum(sizes) == 10001 and len(sizes) >= 10 and max(sizes) <= 1500
+    assert tasks.groupBy(*TICK.key).agg(F.count_distinct("_ran").alias("n")).agg(F.max("n")).first()[0] == 1

@@ -35,6 +35,7 @@ from ticklake.plans.jobs import replay_into, save_into
 from ticklake.sources.inputs import SERIES_DELETES_SCHEMA
 from ticklake.sources.store import create_store, exists, recover
 from ticklake.tables import TableSpec
+from ticklake.workspace import materialize
 
 STATE_SCHEMA = T.StructType(
     [
@@ -157,11 +158,14 @@ def replay_stream(
         recover(session, store_path, spec)
         high, _, held = _held(session, store_path, epoch)
         save_rows = batch.where(F.col("_kind") == "save").select(*arrival_cols)
-        new = batch.where(F.col("_kind") == "delete").select(
+        # Every use of a micro-batch reads it anew, so its requests and batch numbers are written down once.
+        codes = [F.when(F.col("_kind") == "delete", F.col(c)).alias(c) for c in spec.series]
+        heads = materialize(batch.select("_kind", "request_id", "batch_id", *codes).distinct(), "micro-batch")
+        new = heads.where(F.col("_kind") == "delete").select(
             "request_id", "batch_id", F.lit(spec.name).alias("table_name"), *spec.series,
             *([] if "interval" in spec.series else [F.lit(None).cast("string").alias("interval")]),
         ).select(*SERIES_DELETES_SCHEMA.names)
-        seen = save_rows.agg(F.max("batch_id")).first()[0]
+        seen = heads.where(F.col("_kind") == "save").agg(F.max("batch_id")).first()[0]
         known = [x for x in (high, seen) if x is not None]
         high = max(known) if known else None
         pending = held.unionByName(new).dropDuplicates(["request_id"])
